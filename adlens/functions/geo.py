@@ -68,6 +68,35 @@ def geohash_from_indexes(x: Column, y: Column, precision: int = 8) -> Column:
     return F.concat(*chars)
 
 
+# Masks that move the low 32 bits of a value onto the even bit positions,
+# one shift step at a time.
+SPREAD_STEPS = [
+    (16, 0x0000FFFF0000FFFF),
+    (8, 0x00FF00FF00FF00FF),
+    (4, 0x0F0F0F0F0F0F0F0F),
+    (2, 0x3333333333333333),
+    (1, 0x5555555555555555),
+]
+
+
+def spread_step(v: Column, shift: int, mask: int) -> Column:
+    """One step of spreading a value's bits apart: (v | v << shift) & mask."""
+    return F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
+
+
+def interleave_spread(x_spread: Column, y_spread: Column, precision: int = 8) -> Column:
+    """The interleaved cell code from the spread indexes; longitude leads."""
+    if (5 * precision) % 2 == 0:
+        return F.shiftleft(x_spread, 1).bitwiseOR(y_spread)
+    return x_spread.bitwiseOR(F.shiftleft(y_spread, 1))
+
+
+def base32_code(code: Column, precision: int = 8) -> Column:
+    """Render a cell code in the geohash alphabet, `precision` characters."""
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0")
+    return F.translate(F.lower(digits), "0123456789abcdefghijklmnopqrstuv", GEOHASH_ALPHABET)
+
+
 def geohash(lat: Column, lon: Column, precision: int = 8) -> Column:
     """Base-32 geohash cell of (lat, lon) doubles, `precision` characters long.
 
@@ -89,24 +118,23 @@ def geohash_of_text(lat_text: Column, lon_text: Column, precision: int = 8) -> C
 JSONP_PREFIX = "renderReverse&&renderReverse("
 
 
-def business_from_reply(body: Column) -> Column:
-    """Business-area text of one reverse-geocoder reply, or NULL.
-
-    The JSONP wrapper is removed up to the last `)`. The area is
-    `result.business` when that is a non-empty string, otherwise the `tag` of
-    the first top-level POI. A reply without the wrapper, without a closing
-    bracket, that is not JSON, or that lacks `result`, gives NULL.
-    """
-    prefix_len = len(JSONP_PREFIX)
-    rest = F.substring(body, prefix_len + 1, 1 << 30)
+def reply_payload(body: Column) -> Column:
+    """The JSON text inside a JSONP reply: after the wrapper's prefix, up to
+    the last `)`. NULL when the prefix is missing or no `)` follows."""
+    rest = F.substring(body, len(JSONP_PREFIX) + 1, 1 << 30)
     # Position (1-based) of the last ')' in the rest of the body.
     last_close = F.length(rest) - F.locate(")", F.reverse(rest)) + 1
-    payload = F.when(
-        body.startswith(JSONP_PREFIX) & (F.locate(")", rest) > 0),
-        F.substring(rest, 1, last_close - 1),
-    )
-    result = F.get_json_object(payload, "$.result")
-    business = F.get_json_object(payload, "$.result.business")
-    poi_tag = F.get_json_object(payload, "$.pois[0].tag")
-    is_object = F.get_json_object(payload, "$").isNotNull() & result.isNotNull() & result.startswith("{")
+    return F.when(body.startswith(JSONP_PREFIX) & (F.locate(")", rest) > 0), F.substring(rest, 1, last_close - 1))
+
+
+def business_from_parts(result_json: Column, pois_json: Column) -> Column:
+    """Business area from a reply's top-level `result` and `pois` JSON texts.
+
+    The area is `result.business` when that is a non-empty string, otherwise
+    the `tag` of the first POI; NULL when `result` is missing or not an
+    object, or when neither gives a value.
+    """
+    business = F.get_json_object(result_json, "$.business")
+    poi_tag = F.get_json_object(pois_json, "$[0].tag")
+    is_object = F.coalesce(result_json.startswith("{"), F.lit(False))
     return F.when(is_object, F.coalesce(F.nullif(business, F.lit("")), poi_tag))

@@ -34,9 +34,17 @@ def stop_word_set(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def upsert_dictionary(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Key-value upsert: every update replaces the row with its key, other
-    rows stay. `updates` must hold one row per key."""
-    kept = current.join(updates.select(key), on=key, how="left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    rows stay. `updates` must hold one row per key.
+
+    Both inputs are unioned and reduced per key in one aggregation, the
+    update winning: a single shuffle by key, and no join.
+    """
+    cols = current.columns
+    values = [c for c in cols if c != key]
+    tagged = (current.select(*cols, F.lit(0).alias("_src"))
+              .unionByName(updates.select(*cols, F.lit(1).alias("_src"))))
+    latest = F.max_by(F.struct(*values), F.col("_src")).alias("_v")
+    return tagged.groupBy(key).agg(latest).select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def with_dictionary_name(log: DataFrame, apps: DataFrame) -> DataFrame:

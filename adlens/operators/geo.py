@@ -12,7 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geo import business_from_reply, cell_indexes, coordinate, geohash_from_indexes, in_box
+from adlens.functions.geo import (
+    SPREAD_STEPS,
+    base32_code,
+    business_from_parts,
+    cell_indexes,
+    coordinate,
+    in_box,
+    interleave_spread,
+    reply_payload,
+    spread_step,
+)
 from adlens.operators.dictionaries import upsert_dictionary
 
 
@@ -28,15 +38,19 @@ def filter_geo_box(log: DataFrame) -> DataFrame:
 def with_geohash(df: DataFrame, precision: int = 8, name: str = "geohash") -> DataFrame:
     """Adds the geohash cell of in-box rows; NULL for the others.
 
-    The integer cell indexes are computed in their own projection, so the
-    character expressions read two columns instead of repeating the
-    coordinate parsing for every bit.
+    The integer cell indexes are computed in their own projection and their
+    bits are spread apart in a few more, each reading the previous one's
+    columns; the interleaved code is then written in base 32 with `conv`.
+    Every step is a small built-in expression inside whole-stage codegen.
     """
     x, y = cell_indexes(coordinate(F.col("lat")), coordinate(F.col("longitude")), precision)
     staged = df.withColumn("_gbox", _in_box())
     staged = staged.withColumns({"_gx": F.when(F.col("_gbox"), x), "_gy": F.when(F.col("_gbox"), y)})
-    cell = F.when(F.col("_gbox"), geohash_from_indexes(F.col("_gx"), F.col("_gy"), precision))
-    return staged.withColumn(name, cell).drop("_gbox", "_gx", "_gy")
+    for shift, mask in SPREAD_STEPS:
+        staged = staged.withColumns({"_gx": spread_step(F.col("_gx"), shift, mask),
+                                     "_gy": spread_step(F.col("_gy"), shift, mask)})
+    code = interleave_spread(F.col("_gx"), F.col("_gy"), precision)
+    return staged.withColumn(name, base32_code(code, precision)).drop("_gbox", "_gx", "_gy")
 
 
 def in_box_coordinates(log: DataFrame) -> DataFrame:
@@ -50,8 +64,16 @@ def event_geohash_cells(log: DataFrame, precision: int = 8) -> DataFrame:
 
 
 def geocoder_reply_areas(replies: DataFrame) -> DataFrame:
-    """The business area named by each stored reverse-geocoder reply."""
-    return replies.select("lat", "longitude", business_from_reply(F.col("body")).alias("business"))
+    """The business area named by each stored reverse-geocoder reply.
+
+    Each body is parsed once: `json_tuple` pulls the top-level `result` and
+    `pois` texts in a single pass (NULL when the body is not a JSON object),
+    and only those small texts are read further. Being a generator, it also
+    keeps later filters on the area from re-parsing the body.
+    """
+    parts = replies.select(
+        "lat", "longitude", F.json_tuple(reply_payload(F.col("body")), "result", "pois").alias("_result", "_pois"))
+    return parts.select("lat", "longitude", business_from_parts(F.col("_result"), F.col("_pois")).alias("business"))
 
 
 def with_business_area(log: DataFrame, areas: DataFrame, precision: int = 8) -> DataFrame:

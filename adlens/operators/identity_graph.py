@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.functions.arrays import explode_rows
 from adlens.functions.identity import device_ids, has_device_id
 from adlens.session import shared_dir
 
@@ -27,9 +28,8 @@ def event_id_sets(log: DataFrame) -> DataFrame:
 
 def star_edges(id_sets: DataFrame) -> DataFrame:
     """Each event's identifiers linked to its smallest one: (src, dst), src > dst."""
-    return (id_sets.where(F.size("ids") >= 2)
-            .select(F.explode(F.slice("ids", 2, 1 << 20)).alias("src"), F.col("ids")[0].alias("dst"))
-            .distinct())
+    linked = id_sets.where(F.size("ids") >= 2).withColumn("dst", F.col("ids")[0])
+    return explode_rows(linked, F.slice("ids", 2, 1 << 20), "src", "dst").select("src", "dst").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 def identity_components(log: DataFrame) -> DataFrame:
     """(identifier, component) for every prefixed identifier in the log."""
     id_sets = event_id_sets(log)
-    nodes = id_sets.select(F.explode("ids").alias("identifier")).distinct()
+    nodes = explode_rows(id_sets, F.col("ids"), "identifier").distinct()
     comps = connected_components(star_edges(id_sets)).withColumnRenamed("node", "identifier")
     linked = nodes.join(comps, "identifier", "left")
     return linked.withColumn("component", F.coalesce("component", "identifier"))

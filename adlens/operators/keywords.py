@@ -12,25 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
+from adlens.functions.arrays import explode_rows
 from adlens.operators.tagging import small_stop_words, tag_keywords
 
 
-def token_runs() -> F.Column:
-    """Per row, ARRAY<STRUCT<token, occ>>: each distinct keyword piece with its
-    number of occurrences in the row."""
-    s = F.array_sort(T.keyword_pieces())
-    n = F.size(s)
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                      lambda i: (i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, F.greatest(i - 1, F.lit(1)))))
+def with_token_runs(log: DataFrame, out: str = "runs") -> DataFrame:
+    """Adds `out`, ARRAY<STRUCT<token, occ>>: each distinct keyword piece of
+    the row with its number of occurrences in the row.
+
+    The sorted pieces and the run starts are computed in their own
+    projections, so the lambdas index into materialised arrays and the whole
+    encoding is O(n log n) per row.
+    """
+    staged = log.withColumn("_s", F.array_sort(T.keyword_pieces())).withColumn("_n", F.size("_s"))
+    s, n = F.col("_s"), F.col("_n")
+    staged = staged.withColumn("_starts", F.filter(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda i: (i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, F.greatest(i - 1, F.lit(1))))))
+    starts = F.col("_starts")
     runs = F.transform(starts, lambda st, j: F.struct(
         F.try_element_at(s, st).alias("token"),
         (F.coalesce(F.try_element_at(starts, j + 2), n + 1) - st).cast("bigint").alias("occ")))
-    return F.when(n > 0, runs).otherwise(F.array().cast("array<struct<token:string,occ:bigint>>"))
+    empty = F.array().cast("array<struct<token:string,occ:bigint>>")
+    return staged.withColumn(out, F.when(n > 0, runs).otherwise(empty)).drop("_s", "_n", "_starts")
 
 
 def keyword_token_counts(log: DataFrame, stop_words: DataFrame | None) -> DataFrame:
     """(token, occurrences, events) for every keyword piece that is not a stop word."""
-    runs = log.select(F.explode(token_runs()).alias("r")).select("r.token", "r.occ")
+    runs = explode_rows(with_token_runs(log.select("keywords")), F.col("runs"), "r").select("r.token", "r.occ")
     words = small_stop_words(stop_words)
     if words:
         runs = runs.where(~F.col("token").isin(*words))
@@ -42,7 +51,7 @@ def keyword_token_counts(log: DataFrame, stop_words: DataFrame | None) -> DataFr
 def keyword_tag_counts(log: DataFrame, stop_words: DataFrame | None, by: list[str] = ()) -> DataFrame:
     """Rows carrying each keyword tag, per group of `by`."""
     tagged = tag_keywords(log.select(*by, "keywords"), stop_words, out="_kw")
-    return (tagged.select(*by, F.explode("_kw").alias("tag"))
+    return (explode_rows(tagged, F.col("_kw"), "tag", *by)
             .groupBy(*by, "tag").agg(F.count(F.lit(1)).alias("events")))
 
 

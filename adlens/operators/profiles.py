@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
+from adlens.functions.arrays import explode_rows
 from adlens.functions.geo import in_box
 from adlens.functions.identity import DEVICE_ID_INPUTS, has_device_id, user_key
 from adlens.operators.dictionaries import with_dictionary_name
@@ -50,7 +51,7 @@ def user_tag_rows(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None,
         T.region_tags(),
         T.business_area_tags(in_box(F.col("lat"), F.col("longitude")), F.col("business")),
     ))
-    rows = joined.select("user_key", *keep, F.explode(tags).alias("tag"))
+    rows = explode_rows(joined, tags, "tag", "user_key", *keep)
     if words is None:
         stop_key = F.when(F.col("tag").startswith("K"), F.substring("tag", 2, 1 << 30))
         rows = (rows.withColumn("word", stop_key)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
+from adlens.functions.arrays import explode_rows
 from adlens.functions.geo import in_box
 from adlens.operators.dictionaries import with_dictionary_name
 from adlens.operators.geo import with_business_area
@@ -61,7 +62,7 @@ def tag_business_area(log: DataFrame, areas: DataFrame) -> DataFrame:
 def _keyword_tags_by_join(log: DataFrame, stop_words: DataFrame, out: str) -> DataFrame:
     """Keyword tags for large stop-word sets: explode, anti join, regroup."""
     rows = log.withColumn("_row", F.monotonically_increasing_id())
-    words = rows.select("_row", F.explode(T.keyword_candidates()).alias("word"))
+    words = explode_rows(rows, T.keyword_candidates(), "word", "_row")
     kept = words.join(stop_words.select("word"), "word", "left_anti")
     per_row = kept.groupBy("_row").agg(
         F.array_sort(F.collect_list(F.concat(F.lit("K"), F.col("word")))).alias(out))
