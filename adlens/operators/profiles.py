@@ -72,10 +72,10 @@ def nest_profiles(profiles: DataFrame, key: str = "user_key") -> DataFrame:
 
 
 def profile_lines(nested: DataFrame, key: str = "user_key") -> F.Column:
-    """Text line of a nested profile: key, tab, then `tag:weight` pairs."""
-    pairs = F.transform(F.array_sort(F.map_entries("tags")),
-                        lambda e: F.concat(e["key"], F.lit(":"), e["value"].cast("string")))
-    return F.concat(F.col(key), F.lit("\t"), F.array_join(pairs, ","))
+    """Text line of a nested profile: the key, a tab, then the tag-to-weight
+    map as a JSON object (tags may hold commas and colons, so JSON keeps the
+    line unambiguous)."""
+    return F.concat(F.col(key), F.lit("\t"), F.to_json(F.col("tags")))
 
 
 def tag_reach(profiles: DataFrame) -> DataFrame:

@@ -49,11 +49,7 @@ def duck(data_dir: str):
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return v
-        return round(v, 6)
+        return Approx(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -63,5 +59,27 @@ def _norm(v):
     return v
 
 
+class Approx:
+    """A float that equals another within 1e-9 (relative or absolute); NaN equals NaN."""
+
+    def __init__(self, value: float):
+        self.value = value
+
+    def __eq__(self, other):
+        if not isinstance(other, Approx):
+            return NotImplemented
+        a, b = self.value, other.value
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __repr__(self):
+        return "~" + ("NaN" if math.isnan(self.value) else f"{self.value:.3f}")
+
+
+def _sort_key(row):
+    return repr(tuple(x for x in row if not isinstance(x, Approx))) + repr(row)
+
+
 def normalize(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
