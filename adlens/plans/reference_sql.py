@@ -134,6 +134,10 @@ def _raw_events_sql() -> str:
 
 
 RAW_EVENTS_SQL = _raw_events_sql()
+INGEST_LOG_LINES_SQL = RAW_EVENTS_SQL
+ENRICHED_EVENTS_SQL = f"""
+SELECT e.* REPLACE (CASE WHEN e.appname IS NOT NULL AND e.appname <> '' THEN e.appname ELSE d.appname END AS appname)
+FROM ({RAW_EVENTS_SQL}) e LEFT JOIN app_names d ON e.appid = d.appid WHERE e.appid <> ''"""
 REGION_KPIS_FROM_RAW_LINES_SQL = f"SELECT provincename, cityname, {MEASURES_SQL} FROM ({RAW_EVENTS_SQL}) GROUP BY ALL"
 _RAW_NAMED = f"""
 WITH d AS ({APP_DICTIONARY_SQL}),
@@ -245,6 +249,8 @@ def reference_sql() -> dict[str, str]:
         "missing_app_ids": MISSING_APP_IDS_SQL,
         "fill_app_names": FILL_APP_NAMES_SQL,
         "region_kpis_from_raw_lines": REGION_KPIS_FROM_RAW_LINES_SQL,
+        "ingest_log_lines": INGEST_LOG_LINES_SQL,
+        "enriched_events": ENRICHED_EVENTS_SQL,
         "app_request_funnel": APP_REQUEST_FUNNEL_SQL,
         "app_request_funnel_independent": APP_REQUEST_FUNNEL_INDEPENDENT_SQL,
         "rejected_log_lines": REJECTED_LOG_LINES_SQL,
