@@ -35,11 +35,15 @@ def int_is_valid(text: Column) -> Column:
 
 
 def double_or_null(text: Column) -> Column:
-    """The DOUBLE value of `text`, or NULL when the JVM would reject it."""
-    return F.when(
-        ~text.rlike(_SPECIAL_WORD) | text.rlike(_JAVA_SPECIAL_WORD),
-        text.try_cast("double"),
-    )
+    """The DOUBLE value of `text`, or NULL when the JVM would reject it.
+
+    Only a NaN or infinite result can come from a special word, so the
+    spelling is checked (by regex) for those values alone.
+    """
+    v = text.try_cast("double")
+    special = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
+    spelled_ok = ~text.rlike(_SPECIAL_WORD) | text.rlike(_JAVA_SPECIAL_WORD)
+    return F.when(special, F.when(spelled_ok, v)).otherwise(v)
 
 
 def double_is_valid(text: Column) -> Column:

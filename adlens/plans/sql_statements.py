@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect.
+"""Plain-SQL statements of what the jobs return, in DuckDB's dialect.
 
 Each constant states, as an independent plain-SQL query over the input
 tables (registered as views under their table names), what one job must
@@ -224,8 +224,8 @@ FROM (SELECT file_name, string_split(line, ',') AS f FROM log_lines) GROUP BY 1"
 INGEST_QUALITY_BY_FILE_SQL = _ingest_quality_sql()
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference SQL by job name."""
+def sql_statements() -> dict[str, str]:
+    """SQL statement of each job that has one, by job name."""
     return {
         "region_kpis": REGION_KPIS_SQL,
         "region_kpis_first_match": REGION_KPIS_FIRST_MATCH_SQL,

@@ -1,4 +1,4 @@
-"""Row-by-row Python versions of the jobs' rules, used as test oracles.
+"""Row-by-row Python versions of the jobs' rules, used as test expectations.
 
 They read the same Parquet tables with pandas and follow the written rules
 directly (bisection geohash, `json.loads` for replies, explicit loops), so

@@ -1,19 +1,18 @@
 """Jobs without a plain-SQL statement, checked against row-by-row Python rules."""
 
-import os
 from collections import Counter
 
 import pytest
 
 import brute
 from adlens.plans import geo, tags, users
-from conftest import data_root
+from conftest import data_folder
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 def _dir(folder):
-    return os.path.join(data_root(), folder)
+    return data_folder(folder)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -1,19 +1,18 @@
 """Reports derived from tags, cells and users, checked against plain pandas/Python."""
 
-import os
 from collections import Counter, defaultdict
 
 import pytest
 
 import brute
 from adlens.plans import geo, reports, tags, users
-from conftest import data_root
+from conftest import data_folder
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 def _dir(folder):
-    return os.path.join(data_root(), folder)
+    return data_folder(folder)
 
 
 def _keyed_events(d):

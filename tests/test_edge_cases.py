@@ -50,6 +50,7 @@ def _line(**fields):
 
 
 def test_line_width_rules(spark):
+    # Made-up log lines, deliberately cut, extended and broken by a quoted comma.
     ok = _line(sessionid="s85")
     lines = [ok, ok.rsplit(",", 1)[0], ok + ",extra", _line(sessionid='"a,b"')]
     df = spark.createDataFrame([(f"f{i}", i, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string")
@@ -61,6 +62,7 @@ def test_line_width_rules(spark):
 
 
 def test_strict_loader_drops_trailing_empties_and_fails_on_bad_numbers(spark):
+    # Made-up log lines with a bad number and an empty last field.
     good = _line(sessionid="a", mediatype="1", rate="6", cnywinprice="0", pw="abc")
     short = _line(sessionid="b", mediatype="")
     bad = _line(sessionid="c", mediatype="1", rate="6.5")
@@ -123,6 +125,7 @@ def test_nan_price_propagates_into_spend(spark):
 
 
 def test_user_key_priority_and_shared_prefix(spark):
+    # Made-up device identifiers.
     log = events(spark, {"idfa": "ab", "mac": "cd"}, {"androididsha1": "ab"}, {"imeisha1": "ab"}, {})
     got = [r[0] for r in log.select(user_key()).collect()]
     assert got == ["ID:AB", "IMS:AB", "IMS:AB", None]
