@@ -60,11 +60,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = edges.select("src", "dst").checkpoint()
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()
-        # Converged when the edges form stars: every node has one outgoing
-        # edge and it points at a root, a node with no outgoing edge.
-        forked = current.groupBy("src").agg(F.count_distinct("dst").alias("k")).where(F.col("k") > 1)
-        chained = current.join(current.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-        if forked.isEmpty() and chained.isEmpty():
+        # Converged when the edges form stars: every node has at most one
+        # outgoing edge, and no node has both outgoing and incoming edges.
+        # One aggregation by node checks both.
+        ends = current.select(F.col("src").alias("node"), F.col("dst").alias("out"), F.lit(False).alias("inc")).unionByName(
+            current.select(F.col("dst").alias("node"), F.lit(None).cast("string").alias("out"), F.lit(True).alias("inc")))
+        per_node = ends.groupBy("node").agg(F.count_distinct("out").alias("outs"), F.max("inc").alias("inc"))
+        if per_node.where((F.col("outs") > 1) | ((F.col("outs") >= 1) & F.col("inc"))).isEmpty():
             break
     else:
         raise RuntimeError(f"identity graph did not converge in {max_rounds} rounds")
@@ -74,8 +76,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 
 def identity_components(log: DataFrame) -> DataFrame:
-    """(identifier, component) for every prefixed identifier in the log."""
-    id_sets = event_id_sets(log)
+    """(identifier, component) for every prefixed identifier in the log.
+
+    The distinct identifier sets are checkpointed once: both the node list
+    and the edges are derived from them without rescanning the log.
+    """
+    shared_dir(log.sparkSession)
+    id_sets = event_id_sets(log).checkpoint()
     nodes = explode_rows(id_sets, F.col("ids"), "identifier").distinct()
     comps = connected_components(star_edges(id_sets)).withColumnRenamed("node", "identifier")
     linked = nodes.join(comps, "identifier", "left")
