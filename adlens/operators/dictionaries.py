@@ -86,6 +86,12 @@ def enrich_log(log: DataFrame, apps: DataFrame) -> DataFrame:
     return fill_app_name(filter_has_app(log), apps, default=None).select(*log.columns)
 
 
+def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, word_col: str = "word") -> DataFrame:
+    """Token rows whose word is not exactly a stop word."""
+    stops = stop_words.select(F.col("word").alias(word_col))
+    return tokens.join(stops, word_col, "left_anti")
+
+
 def missing_app_ids(log: DataFrame, apps: DataFrame) -> DataFrame:
     """App IDs used by events that the dictionary does not know, with event counts.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adlens.functions import tags as T
 from adlens.functions.arrays import explode_rows
 from adlens.functions.geo import in_box
-from adlens.functions.identity import DEVICE_ID_INPUTS, has_device_id, user_key
+from adlens.functions.identity import DEVICE_ID_INPUTS, device_ids, has_device_id, user_key
 from adlens.operators.dictionaries import with_dictionary_name
 from adlens.operators.geo import with_business_area
 from adlens.operators.tagging import small_stop_words
@@ -28,9 +28,24 @@ TAG_INPUTS = [
 ]
 
 
+def filter_has_device_id(log: DataFrame) -> DataFrame:
+    """Events with at least one device identifier."""
+    return log.where(has_device_id())
+
+
+def with_device_ids(log: DataFrame) -> DataFrame:
+    """Adds `device_ids`: the event's prefixed identifiers in priority order."""
+    return log.withColumn("device_ids", device_ids())
+
+
+def with_user_key(log: DataFrame) -> DataFrame:
+    """Adds `user_key`: the event's highest-priority prefixed identifier."""
+    return log.withColumn("user_key", user_key())
+
+
 def identified_events(log: DataFrame) -> DataFrame:
     """Events with at least one device identifier, with their `user_key`."""
-    return log.where(has_device_id()).withColumn("user_key", user_key())
+    return with_user_key(filter_has_device_id(log))
 
 
 def user_tag_rows(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None, areas: DataFrame,

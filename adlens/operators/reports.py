@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.measures import measure_aggregates
+from adlens.operators.dictionaries import fill_app_name, filter_has_app
 from adlens.operators.ranking import top_k, with_row_number
 
 REGION = ("provincename", "cityname")
@@ -33,6 +34,13 @@ def region_kpis_first_match(log: DataFrame, by=REGION) -> DataFrame:
     return kpi_report(log, by, "first_match")
 
 
+def app_request_funnel(log: DataFrame, apps: DataFrame, rules: str = "first_match") -> DataFrame:
+    """Request counts (raw, valid, ad) per app name for events with an app ID,
+    empty names filled from the dictionary, else 不明确."""
+    named = fill_app_name(filter_has_app(log), apps)
+    return kpi_report(named, ["appname"], rules, measures=["ysqq", "yxqq", "ggqq"])
+
+
 def city_counts(log: DataFrame, count_col: str = "pccount") -> DataFrame:
     """Events per (province, city)."""
     return log.groupBy(*REGION).agg(F.count(F.lit(1)).alias(count_col))

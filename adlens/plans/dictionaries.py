@@ -43,9 +43,7 @@ def missing_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _funnel(spark: SparkSession, data_dir: str, rules: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
-    events = D.filter_has_app(L.ingest_log_lines(cat.log_lines()))
-    named = D.fill_app_name(events, cat.apps())
-    return R.kpi_report(named, ["appname"], rules, measures=["ysqq", "yxqq", "ggqq"])
+    return R.app_request_funnel(L.ingest_log_lines(cat.log_lines()), cat.apps(), rules)
 
 
 def app_request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

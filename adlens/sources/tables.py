@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.operators.dictionaries import parse_app_dictionary, stop_word_set
 from adlens.schema import LOG_COLUMNS
 from adlens.sources.raw_log import normalize_log_schema
 
@@ -55,3 +56,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def scan_ad_log(spark: SparkSession, path: str) -> DataFrame:
     """Raw log text at `path` as (file_name, line) rows, for `ingest_log_lines`."""
     return read_text_lines(spark, path).select("file_name", "line")
+
+
+def load_app_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """An `appid:appname` text file as one (appid, appname) per ID; the last
+    line of an ID, in file order, wins."""
+    return parse_app_dictionary(read_text_lines(spark, path), position="position")
+
+
+def load_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """A one-word-per-line text file as the set of exact words."""
+    return stop_word_set(spark.read.text(path), line_col="value")

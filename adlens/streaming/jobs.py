@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.measures import measure_aggregates
-from adlens.operators import dictionaries as D
+from adlens.operators.reports import app_request_funnel
 from adlens.operators.profiles import user_tag_rows
 from adlens.plans.catalog import Catalog
 from adlens.schema import LOG_SCHEMA
@@ -98,9 +98,7 @@ def streaming_app_funnel(spark: SparkSession, data_dir: str, out_dir: str | None
     """Request funnel per app name (legacy first-match rules) from raw lines read as a stream."""
     root = out_dir or run_dir(spark, "streaming_app_funnel")
     lines = read_stream(spark, table_path(data_dir, "log_lines"), LOG_LINES_SCHEMA, max_files_per_trigger)
-    events = D.filter_has_app(L.ingest_log_lines(lines))
-    named = D.fill_app_name(events, Catalog(spark, data_dir).apps())
-    aggregated = named.groupBy("appname").agg(*measure_aggregates("first_match", ["ysqq", "yxqq", "ggqq"]))
+    aggregated = app_request_funnel(L.ingest_log_lines(lines), Catalog(spark, data_dir).apps(), "first_match")
     run_update_stream(aggregated, root, None)
     return latest_rows(spark, f"{root}/updates", ["appname"])
 

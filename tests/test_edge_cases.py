@@ -15,6 +15,7 @@ from adlens.operators import reports as R
 from adlens.operators.keywords import keyword_token_counts
 from adlens.schema import LOG_COLUMNS, LOG_FIELDS, LOG_SCHEMA, STRING
 from adlens.sources import raw_log as L
+from adlens.sources.tables import load_app_dictionary, load_stop_words
 
 
 def events(spark, *rows):
@@ -201,6 +202,15 @@ def test_token_counts_keep_empty_tokens_and_repeats(spark):
     assert got == {"a": (3, 2), "": (1, 1)}
 
 
+def test_text_dictionary_loaders(spark, tmp_path):
+    # Made-up dictionary and stop-word files.
+    (tmp_path / "apps.txt").write_text("a:x\nb:x:y\nc:\nd\na:y\n", encoding="utf-8")
+    (tmp_path / "stop.txt").write_text("the\n the\nthe\n\n", encoding="utf-8")
+    apps = {r["appid"]: r["appname"] for r in load_app_dictionary(spark, str(tmp_path / "apps.txt")).collect()}
+    assert apps == {"a": "y", "b": "x", "c": ""}
+    assert sorted(r["word"] for r in load_stop_words(spark, str(tmp_path / "stop.txt")).collect()) == ["", " the", "the"]
+
+
 def test_upsert_replaces_and_keeps(spark):
     current = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
     updates = spark.createDataFrame([("b", "3"), ("c", "4")], "k string, v string")
