@@ -5,7 +5,7 @@ prefix and value:
 
 * slot: `LC` + slot type (zero-padded to two digits when <= 9, so -1 gives
   `LC0-1`), and `LN` + slot type name when the name is present;
-* app and channel: `APP` + app name (see `app_tag`), and `CN` + channel ID;
+* app and channel: `APP` + app name (see `app_name_tag`), and `CN` + channel ID;
 * device: exactly three codes for operating system, network and carrier;
 * keywords: `K` + each pipe-separated keyword of 3 to 8 UTF-16 code units
   that is not a stop word, once each;
@@ -103,8 +103,9 @@ def keyword_candidates(min_len: int = KEYWORD_MIN_LEN, max_len: int = KEYWORD_MA
 
 
 def keyword_tags(stop_words: list[str] | None = None,
-                 min_len: int = KEYWORD_MIN_LEN, max_len: int = KEYWORD_MAX_LEN) -> Column:
-    """`K` + each kept keyword, sorted; `stop_words` is a small literal set.
+                 min_len: int = KEYWORD_MIN_LEN, max_len: int = KEYWORD_MAX_LEN, sort: bool = True) -> Column:
+    """`K` + each kept keyword, sorted unless `sort` is off (callers that
+    explode the tags need no order); `stop_words` is a small literal set.
 
     The set is compared with an IN list, which the optimizer turns into a hash
     set lookup. Large stop-word tables go through a join instead; see
@@ -114,7 +115,8 @@ def keyword_tags(stop_words: list[str] | None = None,
     if stop_words:
         literal = [F.lit(w) for w in sorted(set(stop_words))]
         words = F.filter(words, lambda w: ~w.isin(*literal))
-    return F.array_sort(F.transform(words, lambda w: F.concat(F.lit("K"), w)))
+    tags = F.transform(words, lambda w: F.concat(F.lit("K"), w))
+    return F.array_sort(tags) if sort else tags
 
 
 def region_tags() -> Column:

@@ -56,7 +56,7 @@ def user_tag_rows(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None,
     events = identified_events(log.select(*needed)).select("user_key", *TAG_INPUTS, *keep)
     joined = with_business_area(with_dictionary_name(events, apps), areas)
     words = small_stop_words(stop_words)
-    keywords = T.keyword_tags(words) if words is not None else F.transform(
+    keywords = T.keyword_tags(words, sort=False) if words is not None else F.transform(
         T.keyword_candidates(), lambda w: F.concat(F.lit("K"), w))
     tags = F.array_distinct(F.concat(
         T.ad_slot_tags(),
