@@ -28,11 +28,13 @@ def _prefixed(column: str, prefix: str) -> Column:
 
 
 def has_device_id(prefixes=DEVICE_ID_PREFIXES) -> Column:
-    """Filter: the event carries at least one identifier.
+    """Filter condition: the event carries at least one identifier.
 
-    An OR of plain comparisons, which Parquet can use for row-group skipping.
+    An OR of plain `c != ''` comparisons, which Spark pushes into the Parquet
+    scan. A NULL identifier makes its comparison NULL, which a filter treats
+    as false, so NULL counts as absent; the result is meant for `where`.
     """
-    return reduce(lambda a, b: a | b, [present(F.col(c)) for c, _ in prefixes])
+    return reduce(lambda a, b: a | b, [F.col(c) != F.lit("") for c, _ in prefixes])
 
 
 def device_ids(prefixes=DEVICE_ID_PREFIXES) -> Column:

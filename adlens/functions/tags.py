@@ -116,7 +116,7 @@ def keyword_tags(stop_words: list[str] | None = None,
         literal = [F.lit(w) for w in sorted(set(stop_words))]
         words = F.filter(words, lambda w: ~w.isin(*literal))
     tags = F.transform(words, lambda w: F.concat(F.lit("K"), w))
-    return F.array_sort(tags) if sort else tags
+    return F.sort_array(tags) if sort else tags
 
 
 def region_tags() -> Column:

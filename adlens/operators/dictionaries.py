@@ -76,8 +76,9 @@ def fill_app_name(log: DataFrame, apps: DataFrame, default: str | None = APP_NAM
 
 
 def filter_has_app(log: DataFrame) -> DataFrame:
-    """Events with a non-empty `appid`."""
-    return log.where(present(F.col("appid")))
+    """Events with a non-empty `appid` (NULL compares as unknown and is dropped);
+    the plain comparison is pushed into the Parquet scan."""
+    return log.where(F.col("appid") != F.lit(""))
 
 
 def enrich_log(log: DataFrame, apps: DataFrame) -> DataFrame:

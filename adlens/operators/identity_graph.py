@@ -23,7 +23,7 @@ from adlens.session import shared_dir
 
 def event_id_sets(log: DataFrame) -> DataFrame:
     """Distinct identifier sets of identified events, as `ids` arrays."""
-    return log.where(has_device_id()).select(F.array_sort(F.array_distinct(device_ids())).alias("ids")).distinct()
+    return log.where(has_device_id()).select(F.sort_array(F.array_distinct(device_ids())).alias("ids")).distinct()
 
 
 def star_edges(id_sets: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def with_token_runs(log: DataFrame, out: str = "runs") -> DataFrame:
     projections, so the lambdas index into materialised arrays and the whole
     encoding is O(n log n) per row.
     """
-    staged = log.withColumn("_s", F.array_sort(T.keyword_pieces())).withColumn("_n", F.size("_s"))
+    staged = log.withColumn("_s", F.sort_array(T.keyword_pieces())).withColumn("_n", F.size("_s"))
     s, n = F.col("_s"), F.col("_n")
     staged = staged.withColumn("_starts", F.filter(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),

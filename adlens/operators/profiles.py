@@ -82,7 +82,7 @@ def user_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None,
 
 def nest_profiles(profiles: DataFrame, key: str = "user_key") -> DataFrame:
     """One row per user holding a tag-to-weight map, tags in sorted order."""
-    entries = F.array_sort(F.collect_list(F.struct("tag", "weight")))
+    entries = F.sort_array(F.collect_list(F.struct("tag", "weight")))
     return profiles.groupBy(key).agg(F.map_from_entries(entries).alias("tags"))
 
 

@@ -75,7 +75,7 @@ def city_lists(counts: DataFrame) -> DataFrame:
     pair = F.struct(F.col("pccount"), F.col("cityname"))
     # Sort on (-count, city) so the comparator is the natural struct order.
     keyed = F.struct((-F.col("pccount")).alias("k"), F.col("cityname").alias("c"), pair.alias("p"))
-    ordered = F.array_sort(F.collect_list(keyed))
+    ordered = F.sort_array(F.collect_list(keyed))
     cities = F.transform(ordered, lambda e: F.struct(e["p"]["cityname"].alias("cityname"),
                                                      e["p"]["pccount"].alias("pccount")))
     return counts.groupBy("provincename").agg(cities.alias("cities"))

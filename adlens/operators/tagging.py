@@ -65,7 +65,7 @@ def _keyword_tags_by_join(log: DataFrame, stop_words: DataFrame, out: str) -> Da
     words = explode_rows(rows, T.keyword_candidates(), "word", "_row")
     kept = words.join(stop_words.select("word"), "word", "left_anti")
     per_row = kept.groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.concat(F.lit("K"), F.col("word")))).alias(out))
+        F.sort_array(F.collect_list(F.concat(F.lit("K"), F.col("word")))).alias(out))
     empty = F.array().cast("array<string>")
     return (rows.join(per_row, "_row", "left")
             .withColumn(out, F.coalesce(F.col(out), empty)).drop("_row"))
@@ -95,5 +95,5 @@ def event_tags(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None, ar
         T.business_area_tags(in_box(F.col("lat"), F.col("longitude")), F.col("business")),
         *extra,
     ]
-    tags = F.array_sort(F.array_distinct(F.concat(*families)))
+    tags = F.sort_array(F.array_distinct(F.concat(*families)))
     return joined.withColumn("tags", tags).drop("_kw", "_dict_name", "_dict_hit", "geohash", "business")

@@ -24,6 +24,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """`df`, spread round-robin over the cluster's cores when its scan would
+    produce fewer partitions than there are cores.
+
+    A table stored as one large Parquet row group is read by one task, and
+    the per-row work after it (parsing, tagging) would run on one core. Input
+    that already has enough splits, as any large table does, is returned
+    unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def scan_parquet_log(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
     """The typed ad log at `path`, in the canonical layout; optionally
     registered as a temporary view for SQL."""
