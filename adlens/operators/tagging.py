@@ -17,18 +17,21 @@ from adlens.functions.arrays import explode_rows
 from adlens.functions.geo import in_box
 from adlens.operators.dictionaries import with_dictionary_name
 from adlens.operators.geo import with_business_area
+from adlens.session import shared_dir
 
 # Largest stop-word set that is inlined into expressions as an IN list.
 MAX_LITERAL_STOP_WORDS = 10_000
 
 
-def small_stop_words(stop_words: DataFrame | None, limit: int = MAX_LITERAL_STOP_WORDS) -> list[str] | None:
-    """The stop words as a list when there are at most `limit` of them, else None.
+def small_stop_words(stop_words: DataFrame | None, limit: int | None = None) -> list[str] | None:
+    """The stop words as a list when there are at most `limit` of them
+    (default `MAX_LITERAL_STOP_WORDS`), else None.
 
     At most `limit + 1` rows are fetched, so the check itself is bounded.
     """
     if stop_words is None:
         return []
+    limit = MAX_LITERAL_STOP_WORDS if limit is None else limit
     rows = stop_words.select("word").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
         return None
@@ -60,8 +63,13 @@ def tag_business_area(log: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def _keyword_tags_by_join(log: DataFrame, stop_words: DataFrame, out: str) -> DataFrame:
-    """Keyword tags for large stop-word sets: explode, anti join, regroup."""
-    rows = log.withColumn("_row", F.monotonically_increasing_id())
+    """Keyword tags for large stop-word sets: explode, anti join, regroup.
+
+    Rows get an ID that both branches must agree on, so the numbered rows are
+    written once to the checkpoint folder and read by both.
+    """
+    shared_dir(log.sparkSession)
+    rows = log.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     words = explode_rows(rows, T.keyword_candidates(), "word", "_row")
     kept = words.join(stop_words.select("word"), "word", "left_anti")
     per_row = kept.groupBy("_row").agg(
