@@ -6,8 +6,10 @@ micro-batch, by `foreachBatch` into `updates/batch_id=N`. A batch folder is
 overwritten if the batch is replayed after a failure, and Spark's checkpoint
 (offsets, commits and aggregation state under `checkpoint/`) makes every
 replayed batch hold the same rows, so a restart neither loses nor double
-counts anything. The current result is the latest row of each key across
-the update folders.
+counts anything. The current result is the latest row of each key. Every
+`compact_every` batches the latest rows are also written as a snapshot,
+`snapshots/upto=N`, so reading the result touches the newest snapshot and
+the batches after it rather than every batch ever written.
 
 For large keyed state (user profiles), run the session with the RocksDB
 state store provider.
@@ -47,24 +49,67 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _batch_writer(updates_dir: str, on_batch=None):
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_snapshot(spark: SparkSession, root: str, upto: int | None = None) -> int | None:
+    """Batch number of the newest complete snapshot (at most `upto`), if any."""
+    folder, fs = _hadoop_fs(spark, f"{root}/snapshots")
+    if not fs.exists(folder):
+        return None
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                status.getPath(), "_SUCCESS")):
+            n = int(name.removeprefix("upto="))
+            if upto is None or n <= upto:
+                found.append(n)
+    return max(found) if found else None
+
+
+def current_rows(spark: SparkSession, root: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """The newest row of each key as of batch `upto` (default: all batches):
+    the newest snapshot merged with the update batches written after it."""
+    snap = latest_snapshot(spark, root, upto)
+    updates = spark.read.option("basePath", f"{root}/updates").parquet(f"{root}/updates")
+    if snap is not None:
+        updates = updates.where(F.col("batch_id") > snap)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    if snap is not None:
+        snapshot = spark.read.parquet(f"{root}/snapshots/upto={snap}").withColumn("batch_id", F.lit(snap))
+        updates = snapshot.unionByName(updates.withColumn("batch_id", F.col("batch_id").cast("int")))
+    cols = [c for c in updates.columns if c != "batch_id"]
+    latest = F.max_by(F.struct(*cols), F.col("batch_id")).alias("_row")
+    return updates.groupBy(*keys).agg(latest).select("_row.*")
+
+
+def _batch_writer(root: str, keys: list[str], compact_every: int, on_batch=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            snapshot = current_rows(batch.sparkSession, root, keys, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id}")
         if on_batch is not None:
             on_batch(batch, batch_id)
     return write
 
 
-def run_update_stream(aggregated: DataFrame, root: str, name: str, on_batch=None,
-                      available_now: bool = True):
-    """Run a streaming aggregation in update mode with per-batch update folders.
+def run_update_stream(aggregated: DataFrame, root: str, name: str | None, keys: list[str], on_batch=None,
+                      available_now: bool = True, compact_every: int = 50):
+    """Run a streaming aggregation in update mode with per-batch update folders
+    and a snapshot of the current rows every `compact_every` batches.
 
     With `available_now` the query processes everything present and stops;
     otherwise it keeps running and the handle is returned.
     """
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", f"{root}/checkpoint")
-              .foreachBatch(_batch_writer(f"{root}/updates", on_batch)))
+              .foreachBatch(_batch_writer(root, keys, compact_every, on_batch)))
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -75,35 +120,28 @@ def run_update_stream(aggregated: DataFrame, root: str, name: str, on_batch=None
     return query
 
 
-def latest_rows(spark: SparkSession, updates_dir: str, keys: list[str]) -> DataFrame:
-    """The newest version of each key across the per-batch update folders."""
-    updates = spark.read.option("basePath", updates_dir).parquet(updates_dir)
-    cols = [c for c in updates.columns if c != "batch_id"]
-    latest = F.max_by(F.struct(*cols), F.col("batch_id")).alias("_row")
-    return updates.groupBy(*keys).agg(latest).select("_row.*")
-
-
-def streaming_region_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def streaming_region_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None, compact_every: int = 50,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The regional measures kept up to date over the event table read as a stream."""
     root = out_dir or run_dir(spark, "streaming_region_kpis")
     events = read_stream(spark, table_path(data_dir, "ad_events"), LOG_SCHEMA, max_files_per_trigger)
     aggregated = events.groupBy("provincename", "cityname").agg(*measure_aggregates("independent"))
-    run_update_stream(aggregated, root, None)
-    return latest_rows(spark, f"{root}/updates", ["provincename", "cityname"])
+    keys = ["provincename", "cityname"]
+    run_update_stream(aggregated, root, None, keys, compact_every=compact_every)
+    return current_rows(spark, root, keys)
 
 
-def streaming_app_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def streaming_app_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None, compact_every: int = 50,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Request funnel per app name (legacy first-match rules) from raw lines read as a stream."""
     root = out_dir or run_dir(spark, "streaming_app_funnel")
     lines = read_stream(spark, table_path(data_dir, "log_lines"), LOG_LINES_SCHEMA, max_files_per_trigger)
     aggregated = app_request_funnel(L.ingest_log_lines(lines), Catalog(spark, data_dir).apps(), "first_match")
-    run_update_stream(aggregated, root, None)
-    return latest_rows(spark, f"{root}/updates", ["appname"])
+    run_update_stream(aggregated, root, None, ["appname"], compact_every=compact_every)
+    return current_rows(spark, root, ["appname"])
 
 
-def streaming_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def streaming_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, compact_every: int = 50,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """User tag profiles kept up to date over the event table read as a stream."""
     root = out_dir or run_dir(spark, "streaming_user_profiles")
@@ -111,8 +149,8 @@ def streaming_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | N
     events = read_stream(spark, table_path(data_dir, "ad_events"), LOG_SCHEMA, max_files_per_trigger)
     rows = user_tag_rows(events, cat.apps(), cat.stop_words(), cat.areas())
     aggregated = rows.groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
-    run_update_stream(aggregated, root, None)
-    return latest_rows(spark, f"{root}/updates", ["user_key", "tag"])
+    run_update_stream(aggregated, root, None, ["user_key", "tag"], compact_every=compact_every)
+    return current_rows(spark, root, ["user_key", "tag"])
 
 
 def _closed_window_marker(root: str, lateness_hours: int):
@@ -124,25 +162,25 @@ def _closed_window_marker(root: str, lateness_hours: int):
     """
     def mark(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = spark.read.option("basePath", f"{root}/updates").parquet(f"{root}/updates")
-        seen = updates.where(F.col("batch_id") <= batch_id)
-        horizons = seen.agg(
-            F.max("latest_event").alias("now"),
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("latest_event"))).alias("before"))
+        now_rows = current_rows(spark, root, ["window_start"], upto=batch_id)
+        # A window's latest event time only grows, so the newest rows hold the horizon.
+        now = now_rows.agg(F.max("latest_event")).first()[0]
+        before = None
+        if batch_id > 0:
+            before = current_rows(spark, root, ["window_start"], upto=batch_id - 1).agg(
+                F.max("latest_event")).first()[0]
         lag = F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
-        current = seen.groupBy("window_start").agg(
-            F.max_by(F.struct("requests", "impressions", "clicks"), F.col("batch_id")).alias("_r"))
-        # Windows closed by this batch's horizon but not by the previous one;
-        # the one-row horizon table is broadcast.
-        closing = (current.join(F.broadcast(horizons), F.col("window_start") + lag <= F.col("now"))
-                   .where(F.col("before").isNull() | (F.col("window_start") + lag > F.col("before"))))
-        (closing.select("window_start", "_r.*").write.mode("overwrite")
+        closing = now_rows.where(F.col("window_start") + lag <= F.lit(now))
+        if before is not None:
+            closing = closing.where(F.col("window_start") + lag > F.lit(before))
+        (closing.select("window_start", "requests", "impressions", "clicks").write.mode("overwrite")
          .parquet(f"{root}/closed/batch_id={batch_id}"))
     return mark
 
 
 def hourly_traffic_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None, lateness_hours: int = 48) -> DataFrame:
+                          max_files_per_trigger: int | None = None, lateness_hours: int = 48,
+                          compact_every: int = 50) -> DataFrame:
     """Hourly event-time windows of requests, impressions and clicks from raw
     lines read as a stream, counting rows up to `lateness_hours` late.
 
@@ -163,8 +201,9 @@ def hourly_traffic_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
                     F.count_if(F.col("requestmode") == 3).alias("clicks"),
                     F.max("event_time").alias("latest_event"))
                .select(F.col("w.start").alias("window_start"), "requests", "impressions", "clicks", "latest_event"))
-    run_update_stream(windows, root, None, on_batch=_closed_window_marker(root, lateness_hours))
-    latest = latest_rows(spark, f"{root}/updates", ["window_start"])
+    run_update_stream(windows, root, None, ["window_start"], on_batch=_closed_window_marker(root, lateness_hours),
+                      compact_every=compact_every)
+    latest = current_rows(spark, root, ["window_start"])
     return latest.select(F.col("window_start").cast("timestamp_ntz").alias("window_start"),
                          "requests", "impressions", "clicks")
 

@@ -44,12 +44,13 @@ def _split_copy(src_dir: str, table: str, parts: int, first: int, order=None) ->
 def test_region_stream_restarts_without_loss_or_double_counting(spark, sf_dir):
     data, add_rest = _split_copy(sf_dir, "ad_events", 4, 2)
     out = tempfile.mkdtemp(prefix="adlens-out-")
-    first = S.streaming_region_kpis(spark, data, out_dir=out, max_files_per_trigger=1).collect()
+    first = S.streaming_region_kpis(spark, data, out_dir=out, max_files_per_trigger=1, compact_every=3).collect()
     assert first
     add_rest()
-    S.streaming_region_kpis(spark, data, out_dir=out, max_files_per_trigger=1)
-    final = S.streaming_region_kpis(spark, data, out_dir=out, max_files_per_trigger=1).collect()
+    S.streaming_region_kpis(spark, data, out_dir=out, max_files_per_trigger=1, compact_every=3)
+    final = S.streaming_region_kpis(spark, data, out_dir=out, max_files_per_trigger=1, compact_every=3).collect()
     assert len(glob.glob(f"{out}/updates/batch_id=*")) == 4
+    assert [os.path.basename(p) for p in glob.glob(f"{out}/snapshots/upto=*")] == ["upto=2"]
     assert normalize(final) == normalize(reports.region_kpis(spark, sf_dir).collect())
 
 
@@ -75,7 +76,7 @@ def test_hourly_windows_count_every_parsable_line(spark, sf_dir):
     # Raw files arrive in delivery order; late lines sit in files at most two days later.
     data, add_rest = _split_copy(sf_dir, "log_lines", 3, 3, order=["file_name", "line_no"])
     out = tempfile.mkdtemp(prefix="adlens-out-")
-    got = S.hourly_traffic_stream(spark, data, out_dir=out, max_files_per_trigger=1).collect()
+    got = S.hourly_traffic_stream(spark, data, out_dir=out, max_files_per_trigger=1, compact_every=2).collect()
     events = ingest.ingest_log_lines(spark, sf_dir).select("requestdate", "requestmode").toPandas()
     ts = pd.to_datetime(events["requestdate"], format="%Y-%m-%d %H:%M:%S", errors="coerce")
     events = events[ts.notna()].assign(hour=ts[ts.notna()].dt.floor("h"))
@@ -85,7 +86,10 @@ def test_hourly_windows_count_every_parsable_line(spark, sf_dir):
         if mode in (1, 2, 3):
             r[mode - 1] += 1
     assert {r["window_start"]: [r["requests"], r["impressions"], r["clicks"]] for r in got} == want
-    assert glob.glob(f"{out}/closed/batch_id=*")
+    closed = spark.read.parquet(f"{out}/closed").collect()
+    assert closed and len({r["window_start"] for r in closed}) == len(closed)
+    for r in closed:
+        assert [r["requests"], r["impressions"], r["clicks"]] == want[r["window_start"].replace(tzinfo=None)]
 
 
 def test_json_export_is_one_ordered_file(spark, sf_dir):
