@@ -24,15 +24,17 @@ from adlens.functions.geo import (
     spread_step,
 )
 from adlens.operators.dictionaries import upsert_dictionary
+from adlens.schema import LAT_RANGE, LON_RANGE
 
 
 def _in_box() -> F.Column:
     return in_box(F.col("lat"), F.col("longitude"))
 
 
-def filter_geo_box(log: DataFrame) -> DataFrame:
-    """Events whose coordinates parse and lie inside the service-area box."""
-    return log.where(_in_box())
+def filter_geo_box(log: DataFrame, lat=LAT_RANGE, lon=LON_RANGE) -> DataFrame:
+    """Events whose coordinates parse and lie strictly inside the box
+    (default: the service area)."""
+    return log.where(in_box(F.col("lat"), F.col("longitude"), lat, lon))
 
 
 def with_geohash(df: DataFrame, precision: int = 8, name: str = "geohash") -> DataFrame:

@@ -74,10 +74,13 @@ def user_tag_rows(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None,
     return rows
 
 
-def user_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None, areas: DataFrame) -> DataFrame:
-    """(user_key, tag, weight): how many of the user's events carry the tag."""
+def user_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None, areas: DataFrame,
+                  nested: bool = False) -> DataFrame:
+    """(user_key, tag, weight): how many of the user's events carry the tag;
+    with `nested`, one row per user with a tag-to-weight map."""
     rows = user_tag_rows(log, apps, stop_words, areas)
-    return rows.groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
+    profiles = rows.groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
+    return nest_profiles(profiles) if nested else profiles
 
 
 def nest_profiles(profiles: DataFrame, key: str = "user_key") -> DataFrame:
