@@ -43,8 +43,14 @@ def device_ids(prefixes=DEVICE_ID_PREFIXES) -> Column:
 
 
 def user_key(prefixes=DEVICE_ID_PREFIXES) -> Column:
-    """The event's highest-priority present identifier, prefixed; NULL if none."""
-    return F.coalesce(*[_prefixed(c, p) for c, p in prefixes])
+    """The event's highest-priority present identifier, prefixed; NULL if none.
+
+    The first present (prefix, value) pair is chosen, then prefixed and
+    upper-cased once, which keeps the generated code small.
+    """
+    first = F.coalesce(*[F.when(F.col(c) != F.lit(""), F.struct(F.lit(p).alias("p"), F.col(c).alias("v")))
+                         for c, p in prefixes])
+    return F.concat(first["p"], F.upper(first["v"]))
 
 
 DEVICE_ID_INPUTS = [c for c, _ in DEVICE_ID_PREFIXES]
