@@ -18,7 +18,7 @@ def split_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines to typed events: short lines dropped, bad numbers 0."""
-    return L.ingest_log_lines(Catalog(spark, data_dir).log_lines())
+    return L.ingest_log_lines(Catalog(spark, data_dir).log_lines(), all_columns=True)
 
 
 def rejected_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def rejected_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     to separate folders; returns the quarantine as read back."""
     lines = Catalog(spark, data_dir).log_lines()
     out = out_dir or run_dir(spark, "ingest")
-    write_parquet_log(L.ingest_log_lines(lines), f"{out}/events")
+    write_parquet_log(L.ingest_log_lines(lines, all_columns=True), f"{out}/events")
     L.rejected_log_lines(lines).write.mode("errorifexists").parquet(f"{out}/rejected")
     return spark.read.parquet(f"{out}/rejected")
 

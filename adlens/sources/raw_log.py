@@ -49,6 +49,10 @@ def rejected_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .where(F.col("n_fields") < N_FIELDS))
 
 
+_INT_POSITIONS = [i for i, (_, kind) in enumerate(LOG_FIELDS) if kind == INT]
+_DOUBLE_POSITIONS = [i for i, (_, kind) in enumerate(LOG_FIELDS) if kind == DOUBLE]
+
+
 def _typed(field: Column, kind: str) -> Column:
     if kind == INT:
         return parse_int(field)
@@ -57,20 +61,44 @@ def _typed(field: Column, kind: str) -> Column:
     return field
 
 
-def parse_log(split: DataFrame, fields_col: str = "fields", carry: list[str] | None = None) -> DataFrame:
+def parse_log(split: DataFrame, fields_col: str = "fields", carry: list[str] | None = None,
+              all_columns: bool = False) -> DataFrame:
     """Name and type the first 85 fields of each split line.
 
-    `carry` lists columns of `split` to keep in front of the event columns,
-    such as the source file name.
+    By default each column is its own expression, so a query that reads a
+    few columns parses only those (Catalyst prunes the rest). With
+    `all_columns`, for jobs that keep every column (writing the typed log),
+    the 25 INT and 12 DOUBLE fields are parsed by one `transform` per type:
+    the parse rule then appears twice in the generated code instead of 37
+    times, as one 85-column projection with every rule inline compiles to a
+    method too large for the JVM's JIT. `carry` lists columns of `split` to
+    keep in front of the event columns, such as the source file name.
     """
     arr = F.col(fields_col)
-    cols = [_typed(F.get(arr, i), kind).alias(name) for i, (name, kind) in enumerate(LOG_FIELDS)]
-    return split.select(*(carry or []), *cols)
+    if not all_columns:
+        cols = [_typed(F.get(arr, i), kind).alias(name) for i, (name, kind) in enumerate(LOG_FIELDS)]
+        return split.select(*(carry or []), *cols)
+    staged = split.select(
+        *(carry or []), arr,
+        F.transform(F.array(*[F.get(arr, i) for i in _INT_POSITIONS]), parse_int).alias("_ints"),
+        F.transform(F.array(*[F.get(arr, i) for i in _DOUBLE_POSITIONS]), parse_double).alias("_doubles"))
+    cols = []
+    for i, (name, kind) in enumerate(LOG_FIELDS):
+        if kind == INT:
+            col = F.col("_ints")[_INT_POSITIONS.index(i)]
+        elif kind == DOUBLE:
+            col = F.col("_doubles")[_DOUBLE_POSITIONS.index(i)]
+        else:
+            col = F.get(arr, i)
+        cols.append(col.alias(name))
+    return staged.select(*(carry or []), *cols)
 
 
-def ingest_log_lines(lines: DataFrame, line_col: str = "line", carry: list[str] | None = None) -> DataFrame:
-    """Raw lines to typed events: split, drop short lines, parse."""
-    return parse_log(split_log_lines(lines, line_col), carry=carry)
+def ingest_log_lines(lines: DataFrame, line_col: str = "line", carry: list[str] | None = None,
+                     all_columns: bool = False) -> DataFrame:
+    """Raw lines to typed events: split, drop short lines, parse. Pass
+    `all_columns` when every column will be kept (see `parse_log`)."""
+    return parse_log(split_log_lines(lines, line_col), carry=carry, all_columns=all_columns)
 
 
 def parse_log_strict(lines: DataFrame, line_col: str = "line") -> DataFrame:
