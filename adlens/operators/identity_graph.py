@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.arrays import explode_rows
 from adlens.functions.identity import device_ids, has_device_id
-from adlens.session import shared_dir
+from adlens.session import checkpointed
 
 
 def event_id_sets(log: DataFrame) -> DataFrame:
@@ -55,11 +55,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node that has an edge; the component is
     the smallest node of its connected group."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    current = edges.select("src", "dst").checkpoint()
+    current = checkpointed(edges.select("src", "dst"))
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = checkpointed(_small_star(_large_star(current)))
         # Converged when the edges form stars: every node has at most one
         # outgoing edge, and no node has both outgoing and incoming edges.
         # One aggregation by node checks both.
@@ -81,8 +79,7 @@ def identity_components(log: DataFrame) -> DataFrame:
     The distinct identifier sets are checkpointed once: both the node list
     and the edges are derived from them without rescanning the log.
     """
-    shared_dir(log.sparkSession)
-    id_sets = event_id_sets(log).checkpoint()
+    id_sets = checkpointed(event_id_sets(log))
     nodes = explode_rows(id_sets, F.col("ids"), "identifier").distinct()
     comps = connected_components(star_edges(id_sets)).withColumnRenamed("node", "identifier")
     linked = nodes.join(comps, "identifier", "left")

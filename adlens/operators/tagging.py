@@ -17,7 +17,7 @@ from adlens.functions.arrays import explode_rows
 from adlens.functions.geo import in_box
 from adlens.operators.dictionaries import with_dictionary_name
 from adlens.operators.geo import with_business_area
-from adlens.session import shared_dir
+from adlens.session import checkpointed
 
 # Largest stop-word set that is inlined into expressions as an IN list.
 MAX_LITERAL_STOP_WORDS = 10_000
@@ -68,8 +68,7 @@ def _keyword_tags_by_join(log: DataFrame, stop_words: DataFrame, out: str) -> Da
     Rows get an ID that both branches must agree on, so the numbered rows are
     written once to the checkpoint folder and read by both.
     """
-    shared_dir(log.sparkSession)
-    rows = log.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    rows = checkpointed(log.withColumn("_row", F.monotonically_increasing_id()))
     words = explode_rows(rows, T.keyword_candidates(), "word", "_row")
     kept = words.join(stop_words.select("word"), "word", "left_anti")
     per_row = kept.groupBy("_row").agg(

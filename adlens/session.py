@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -55,6 +56,21 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` written to the shared checkpoint folder, with its lineage cut.
+
+    The rows are cached while the checkpoint is written, because a reliable
+    checkpoint otherwise computes them twice (once for the action, once for
+    the checkpoint files); the cache is dropped once the files exist.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path, unique to this call, under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/adlens/{name}-{uuid.uuid4().hex}"
