@@ -36,5 +36,10 @@ def region_kpis_from_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.region_kpis(L.ingest_log_lines(Catalog(spark, data_dir).log_lines()))
 
 
+def redelivered_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines read more than once (re-delivered files), with their copy count."""
+    return L.redelivered_lines(Catalog(spark, data_dir).log_lines())
+
+
 def ingest_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.ingest_quality_by_file(Catalog(spark, data_dir).log_lines())

@@ -155,6 +155,8 @@ FROM ({_RAW_NAMED}) GROUP BY 1"""
 REJECTED_LOG_LINES_SQL = """
 SELECT file_name, line_no, line, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields
 FROM log_lines WHERE len(string_split(line, ',')) < 85"""
+REDELIVERED_LOG_LINES_SQL = """
+SELECT file_name, line_no, count(*) AS copies FROM log_lines GROUP BY 1, 2 HAVING count(*) > 1"""
 SPLIT_LOG_LINES_SQL = """
 SELECT file_name, line_no, string_split(line, ',') AS fields FROM log_lines WHERE len(string_split(line, ',')) >= 85"""
 
@@ -255,6 +257,7 @@ def sql_statements() -> dict[str, str]:
         "app_request_funnel_independent": APP_REQUEST_FUNNEL_INDEPENDENT_SQL,
         "rejected_log_lines": REJECTED_LOG_LINES_SQL,
         "split_log_lines": SPLIT_LOG_LINES_SQL,
+        "redelivered_log_lines": REDELIVERED_LOG_LINES_SQL,
         "ingest_quality_by_file": INGEST_QUALITY_BY_FILE_SQL,
         "event_user_keys": EVENT_USER_KEYS_SQL,
         "users_per_city": USERS_PER_CITY_SQL,

@@ -157,6 +157,14 @@ def ingest_quality_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, copies) for every raw line read more than once,
+    as happens when a file is delivered again. Only the two key columns are
+    shuffled, combined per task first."""
+    return (lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1))
+
+
 def normalize_log_schema(df: DataFrame) -> DataFrame:
     """Bring any of the stored log layouts to the canonical 85 columns.
 
