@@ -170,9 +170,11 @@ def _closed_window_marker(root: str, lateness_hours: int):
             before = current_rows(spark, root, ["window_start"], upto=batch_id - 1).agg(
                 F.max("latest_event")).first()[0]
         lag = F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
-        closing = now_rows.where(F.col("window_start") + lag <= F.lit(now))
+        # Window starts are the text's hours; event times are the same text read as UTC.
+        start = F.to_timestamp(F.concat(F.col("window_start").cast("string"), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
+        closing = now_rows.where(start + lag <= F.lit(now))
         if before is not None:
-            closing = closing.where(F.col("window_start") + lag > F.lit(before))
+            closing = closing.where(start + lag > F.lit(before))
         (closing.select("window_start", "requests", "impressions", "clicks").write.mode("overwrite")
          .parquet(f"{root}/closed/batch_id={batch_id}"))
     return mark
@@ -190,20 +192,23 @@ def hourly_traffic_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     root = out_dir or run_dir(spark, "hourly_traffic_stream")
     lines = read_stream(spark, table_path(data_dir, "log_lines"), LOG_LINES_SCHEMA, max_files_per_trigger)
+    # The text is read as UTC, so hour windows line up with the text's hours
+    # whatever the session time zone; the reported start is the text's hour.
     events = L.ingest_log_lines(lines).select(
-        F.try_to_timestamp(F.col("requestdate"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("event_time"),
+        F.try_to_timestamp(F.concat(F.col("requestdate"), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")).alias("event_time"),
+        F.substring("requestdate", 1, 13).alias("hour"),
         "requestmode")
     windows = (events.where(F.col("event_time").isNotNull())
                .withWatermark("event_time", f"{lateness_hours} hours")
-               .groupBy(F.window("event_time", "1 hour").alias("w"))
+               .groupBy(F.window("event_time", "1 hour").alias("w"), "hour")
                .agg(F.count_if(F.col("requestmode") == 1).alias("requests"),
                     F.count_if(F.col("requestmode") == 2).alias("impressions"),
                     F.count_if(F.col("requestmode") == 3).alias("clicks"),
                     F.max("event_time").alias("latest_event"))
-               .select(F.col("w.start").alias("window_start"), "requests", "impressions", "clicks", "latest_event"))
+               .select(F.to_timestamp_ntz(F.concat(F.col("hour"), F.lit(":00:00"))).alias("window_start"),
+                       "requests", "impressions", "clicks", "latest_event"))
     run_update_stream(windows, root, None, ["window_start"], on_batch=_closed_window_marker(root, lateness_hours),
                       compact_every=compact_every)
     latest = current_rows(spark, root, ["window_start"])
-    return latest.select(F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-                         "requests", "impressions", "clicks")
+    return latest.select("window_start", "requests", "impressions", "clicks")
 

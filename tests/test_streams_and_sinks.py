@@ -92,6 +92,17 @@ def test_hourly_windows_count_every_parsable_line(spark, sf_dir):
         assert [r["requests"], r["impressions"], r["clicks"]] == want[r["window_start"].replace(tzinfo=None)]
 
 
+def test_hourly_windows_ignore_the_session_time_zone(spark, sf_dir):
+    data, _ = _split_copy(sf_dir, "log_lines", 1, 1)
+    utc = S.hourly_traffic_stream(spark, data, out_dir=tempfile.mkdtemp(prefix="adlens-out-")).collect()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = S.hourly_traffic_stream(spark, data, out_dir=tempfile.mkdtemp(prefix="adlens-out-")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(tuple, shifted)) == sorted(map(tuple, utc))
+
+
 def test_json_export_is_one_ordered_file(spark, sf_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="adlens-out-"), "json")
     rows = exports.city_counts_json_export(spark, sf_dir, out_dir=out).collect()
