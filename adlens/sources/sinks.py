@@ -13,10 +13,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Partition folder value Spark writes for NULL and '' partition keys.
-_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
 def write_parquet_log(log: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Typed events as unpartitioned Parquet; by default fails if `path` exists."""
     log.write.mode(mode).parquet(path)
@@ -44,11 +40,13 @@ def export_by_province(counts: DataFrame, path: str, mode: str = "overwrite") ->
      .partitionBy("provincename").parquet(path))
 
 
-def read_by_province(spark: SparkSession, path: str) -> DataFrame:
+def read_by_province(spark: SparkSession, path: str,
+                     schema: str = "cityname STRING, pccount BIGINT, provincename STRING") -> DataFrame:
     """Read `export_by_province` output back, with '' restored for the
-    default partition folder."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.withColumn("provincename", F.coalesce(F.col("provincename").cast("string"), F.lit("")))
+    default partition folder. The schema is given so that folder names are
+    read as text, never inferred as numbers."""
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return df.withColumn("provincename", F.coalesce(F.col("provincename"), F.lit("")))
 
 
 def export_province_buckets(lists: DataFrame, buckets: DataFrame, path: str,
@@ -66,11 +64,12 @@ def export_province_buckets(lists: DataFrame, buckets: DataFrame, path: str,
     (assigned.repartition(n_buckets, "bucket").write.mode(mode)
      .partitionBy("bucket").parquet(path))
     spark = lists.sparkSession
-    _ensure_bucket_folders(spark, path, n_buckets, assigned.schema)
+    _ensure_bucket_folders(spark, path, n_buckets)
     return spark.read.option("basePath", path).parquet(path)
 
 
-def _ensure_bucket_folders(spark: SparkSession, path: str, n_buckets: int, schema) -> None:
+def _ensure_bucket_folders(spark: SparkSession, path: str, n_buckets: int) -> None:
+    """Create the folder of every bucket that received no rows."""
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)

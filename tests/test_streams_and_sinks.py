@@ -153,3 +153,15 @@ def test_profile_text_lines(spark, sf_dir):
             parsed[(key, tag)] = weight
     assert len(lines) == len({u for u, _ in profiles})
     assert parsed == profiles
+
+
+def test_province_folders_keep_numeric_looking_names_as_text(spark):
+    from adlens.sources.sinks import export_by_province, read_by_province
+
+    # Made-up counts whose province names look like numbers or are empty.
+    counts = spark.createDataFrame([("007", "a", 1), ("", "b", 2), ("北京市", "c", 3)],
+                                   "provincename string, cityname string, pccount bigint")
+    out = os.path.join(tempfile.mkdtemp(prefix="adlens-out-"), "p")
+    export_by_province(counts, out)
+    got = sorted(tuple(r) for r in read_by_province(spark, out).select("provincename", "cityname", "pccount").collect())
+    assert got == [("", "b", 2), ("007", "a", 1), ("北京市", "c", 3)]
