@@ -1,15 +1,10 @@
 import math
 import os
-import sys
 import tempfile
 
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
-from adlens.session import build_session  # noqa: E402
+from adlens.session import build_session
 
 PROJECT_TABLES = ["ad_events", "log_lines", "app_dict_lines", "app_names", "stop_word_lines",
                   "geo_replies", "area_cells", "province_buckets"]
