@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.dictionaries import parse_app_dictionary, stop_word_set
-from adlens.sources.tables import read_table, scan_parquet_log, spread_small_input
+from adlens.sources.tables import read_table, scan_parquet_log, spread_small_input, table_path
 
 
 class Catalog:
@@ -31,10 +31,11 @@ class Catalog:
         return read_table(self.spark, self.data_dir, name)
 
     def events(self) -> DataFrame:
-        return spread_small_input(scan_parquet_log(self.spark, f"{self.data_dir}/ad_events.parquet"))
+        path = table_path(self.data_dir, "ad_events")
+        return spread_small_input(scan_parquet_log(self.spark, path), path)
 
     def log_lines(self) -> DataFrame:
-        return spread_small_input(self.table("log_lines"))
+        return spread_small_input(self.table("log_lines"), table_path(self.data_dir, "log_lines"))
 
     def apps(self) -> DataFrame:
         """The app dictionary parsed from its raw lines, one row per app ID."""
