@@ -29,40 +29,59 @@ def event_id_sets(log: DataFrame) -> DataFrame:
 def star_edges(id_sets: DataFrame) -> DataFrame:
     """Each event's identifiers linked to its smallest one: (src, dst), src > dst."""
     linked = id_sets.where(F.size("ids") >= 2).withColumn("dst", F.col("ids")[0])
-    return explode_rows(linked, F.slice("ids", 2, 1 << 20), "src", "dst").select("src", "dst").distinct()
+    return explode_rows(linked, F.slice("ids", F.lit(2), F.size("ids")), "src", "dst").select("src", "dst").distinct()
+
+
+# Pieces that the neighbours of every node are dealt into before they meet the
+# node's minimum, so that one node's edges never land in a single task.
+SALTS = 16
+
+
+def _with_lowest(pairs: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """`pairs` with the smallest neighbour of each row's node as `low`.
+
+    The minima are few (one per node, combined map-side) and are repeated
+    once per salt; the pairs are dealt by node and salt.
+    """
+    low = (pairs.groupBy(node).agg(F.min(neighbour).alias("low"))
+           .withColumn("salt", F.explode(F.array(*[F.lit(i) for i in range(SALTS)]))))
+    return pairs.withColumn("salt", F.pmod(F.xxhash64(neighbour), F.lit(SALTS)).cast("int")).join(low, [node, "salt"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node links its larger neighbours to the smallest node of its
     neighbourhood (itself included)."""
-    adj = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = adj.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return (adj.join(low, "src").where(F.col("dst") > F.col("src"))
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-            .where(F.col("src") != F.col("dst")).distinct())
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return (_with_lowest(both, "src", "dst").where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.least("low", "src").alias("dst")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
-    oriented = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    low = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    linked = oriented.join(low, "u")
-    from_neighbours = linked.select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    from_self = low.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return from_neighbours.unionByName(from_self).where(F.col("src") != F.col("dst")).distinct()
+    linked = _with_lowest(edges, "src", "dst")
+    return (linked.select(F.explode(F.array(F.struct(F.col("dst").alias("src"), F.col("low").alias("dst")),
+                                            F.struct(F.col("src"), F.col("low").alias("dst")))).alias("e"))
+            .select("e.src", "e.dst").where(F.col("src") != F.col("dst")).distinct())
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node that has an edge; the component is
-    the smallest node of its connected group."""
-    current = checkpointed(edges.select("src", "dst"))
+    the smallest node of its connected group.
+
+    Nodes can be of any ordered type. `max_rounds` only guards against an
+    endless loop: the algorithm needs far fewer rounds, and reaching the
+    limit raises an error rather than returning unfinished groups.
+    """
+    node_type = edges.schema["src"].dataType
+    oriented = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    current = checkpointed(oriented.where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
         current = checkpointed(_small_star(_large_star(current)))
         # Converged when the edges form stars: every node has at most one
         # outgoing edge, and no node has both outgoing and incoming edges.
         # One aggregation by node checks both.
         ends = current.select(F.col("src").alias("node"), F.col("dst").alias("out"), F.lit(False).alias("inc")).unionByName(
-            current.select(F.col("dst").alias("node"), F.lit(None).cast("string").alias("out"), F.lit(True).alias("inc")))
+            current.select(F.col("dst").alias("node"), F.lit(None).cast(node_type).alias("out"), F.lit(True).alias("inc")))
         per_node = ends.groupBy("node").agg(F.count_distinct("out").alias("outs"), F.max("inc").alias("inc"))
         if per_node.where((F.col("outs") > 1) | ((F.col("outs") >= 1) & F.col("inc"))).isEmpty():
             break
