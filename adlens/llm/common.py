@@ -9,12 +9,15 @@ from adlens.session import run_dir
 
 # Words are runs of anything but ASCII white space, which is also how
 # `bytes.split()` separates them.
-SPACE = r"[\x20\x09-\x0D]+"
+SPACES = "\t\n\x0b\x0c\r"
 
 
 def words(text: Column) -> Column:
     """The words of a text as an array; none for NULL."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
+    spaced = F.coalesce(text, F.lit(""))
+    for other in SPACES:
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

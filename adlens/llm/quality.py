@@ -9,9 +9,13 @@ nothing leaves the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.functions.arrays import explode_rows
 from adlens.llm.common import words
 
 WINDOW = 5
@@ -28,14 +32,25 @@ MARKS = [
     (r"!!+", 5),  # punctuation: shouting
     (r"\s[|>»•](?=\s|$)", 4),  # navigation: a row of entries between bars or arrows
 ]
-# Boilerplate: phrases of site notices, not of prose.
-NOTICES = (r"(?i)all rights reserved|accept (?:all )?cookies|uses cookies|enable javascript|terms of (?:use|service)"
-           r"|privacy policy|subscribe to our newsletter|click here to|skip to (?:main )?content")
+# Boilerplate: phrases of site notices, not of prose, in lines shorter than NOTICE_CHARS.
+NOTICES = ["all rights reserved", "accept cookies", "accept all cookies", "uses cookies", "enable javascript", "terms of use",
+           "terms of service", "privacy policy", "subscribe to our newsletter", "click here to", "skip to content",
+           "skip to main content"]
+NOTICE_CHARS = 300
+
+
+def _has_any(text: Column, phrases: list[str]) -> Column:
+    return reduce(or_, [F.contains(text, F.lit(p)) for p in phrases])
+
+
+def may_have_failing_lines(text: Column) -> Column:
+    """A cheap test that every text with a failing line passes."""
+    return text.rlike(r"!!|[#*$%&<>]{2}|\s[|>»•]") | _has_any(F.lower(text), NOTICES)
 
 
 def line_fails(line: Column) -> Column:
     """True for a line that breaks a punctuation, navigation or boilerplate rule."""
-    fails = (F.length(line) < 300) & line.rlike(NOTICES)
+    fails = (F.length(line) < NOTICE_CHARS) & _has_any(F.lower(line), NOTICES)
     for mark, most in MARKS:
         fails = fails | (F.size(F.split(line, mark)) > most)
     return fails
@@ -44,14 +59,16 @@ def line_fails(line: Column) -> Column:
 def _repeat_positions(windows: Column) -> Column:
     """Window positions whose window occurs more than once, ascending.
 
-    `windows` holds (hash, position) structs in hash order, so equal windows
-    are neighbours.
+    `windows` holds (h, i) structs, hash and position, in hash order, so equal
+    windows are neighbours; each is held against the one before and after it.
     """
-    def position(entry: Column, i: Column) -> Column:
-        same = (F.get(windows, i - 1)["h"] == entry["h"]) | (F.get(windows, i + 1)["h"] == entry["h"])
-        return F.when(same, entry["i"])
-
-    return F.sort_array(F.array_compact(F.transform(windows, position)))
+    hashes = windows["h"]
+    before = F.concat(F.array(F.lit(None).cast("long")), hashes)
+    after = F.slice(hashes, F.lit(2), F.size(hashes))
+    lined_up = F.slice(F.arrays_zip(windows["i"].alias("i"), hashes.alias("h"), before.alias("before"), after.alias("after")),
+                       F.lit(1), F.size(hashes))
+    same = F.filter(lined_up, lambda x: (x["h"] == x["before"]) | (x["h"] == x["after"]))
+    return F.sort_array(same["i"])
 
 
 def _covered(positions: Column) -> Column:
@@ -78,25 +95,36 @@ def assess_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # Each step is a projection of its own, so that arrays used several times are computed once.
     split = docs.select(F.struct(*names).alias("row"), text.alias("text"), words(text).alias("w"),
                         F.split(text, "\n").alias("lines"))
+    windows = F.arrays_zip(*[F.slice("w", i + 1, F.size("w") - (WINDOW - 1)).alias(f"w{i}") for i in range(WINDOW)])
     hashed = split.select(
         "row", "text", "lines", F.size("w").alias("n"), F.length(F.array_join("w", "")).alias("word_chars"),
-        F.when(F.size("w") >= WINDOW, F.transform(
-            F.sequence(F.lit(1), F.size("w") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("w", i, WINDOW)))).alias("h"),
-        F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("full"),
-        F.filter("lines", lambda x: ~line_fails(x)).alias("good"))
+        F.when(F.size("w") >= WINDOW, F.transform(windows, lambda x: F.xxhash64(x))).alias("h"),
+        F.when(F.size(F.array_distinct("lines")) < F.size("lines"),
+               F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))).alias("full"),
+        F.when(may_have_failing_lines(F.col("text")), F.filter("lines", lambda x: ~line_fails(x))).alias("good"))
     ordered = hashed.withColumn("windows", F.when(
         F.size(F.array_distinct("h")) < F.size("h"),
         F.sort_array(F.transform("h", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     measured = ordered.select(
         "row", F.col("n").cast("long").alias("n_words"), F.col("word_chars").cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("full") - F.size(F.array_distinct("full"))).cast("long").alias("n_dup_lines"),
+        F.coalesce(F.size("full") - F.size(F.array_distinct("full")), F.lit(0)).cast("long").alias("n_dup_lines"),
         F.coalesce(_covered(_repeat_positions(F.col("windows"))), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.length("text").alias("chars"),
-        F.when(F.size("good") == F.size("lines"), F.col("text")).otherwise(F.array_join("good", "\n")).alias("clean"))
+        F.when(F.size("good") < F.size("lines"), F.array_join("good", "\n")).otherwise(F.col("text")).alias("clean"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     lost = F.col("chars") - F.length("clean")
     return measured.select(
         "row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         F.when(F.col(f"row.{text_col}").isNotNull(), F.col("clean")).alias("clean_text"),
         (~failed & (lost <= MAX_LOST_SHARE * F.col("chars"))).alias("kept"))
+
+
+def accepted_documents(docs: DataFrame) -> DataFrame:
+    """The documents that are kept, with their clean text, in the columns of `docs`."""
+    new = {"text": F.col("clean_text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
+    row = F.struct(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+    # A generator, because a filter would be moved below the measures and compute them twice.
+    return explode_rows(assess_quality(docs), F.when(F.col("kept"), F.array(row)), "kept_row").select("kept_row.*")

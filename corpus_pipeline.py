@@ -7,7 +7,6 @@ session's shared folder, so a lost executor costs no earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.llm import mixing, packing, quality, secrets, simhash
 from adlens.llm.common import stored
@@ -17,8 +16,7 @@ from adlens.sources.tables import read_table
 
 def clean_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines, and documents that fail the quality rules."""
-    judged = quality.assess_quality(docs).where("kept").withColumn("text", F.col("clean_text"))
-    return judged.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return quality.accepted_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
