@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import html_text, mixing, packing, quality, secrets, simhash, url_filter, vectors
+from adlens.llm import html_text, mixing, packing, passages, quality, secrets, simhash, url_filter, vectors
 from adlens.sources.tables import read_table
 
 SITE_RULES = [url_filter.site_rule("org/", "allow"), url_filter.site_rule("example.org/es/", "block"),
@@ -79,3 +79,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page and its length."""
     pages = html_text.extract_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document occur earlier, and a hash of the rest."""
+    cut = passages.remove_repeats(read_table(spark, data_dir, "documents"), passages.byte_units(100))
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document occur earlier, and a hash of the rest."""
+    cut = passages.remove_repeats(read_table(spark, data_dir, "documents"), passages.word_units(20))
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
