@@ -178,13 +178,14 @@ def _span_batch(spans: list[Span]) -> pa.RecordBatch:
 
 def repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
     """(doc, begin, end) of units that occur earlier; spans may overlap."""
-    regions = repeated_regions(texts, units).groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("regions"))
+    regions = stored(repeated_regions(texts, units).groupBy("doc").agg(
+        F.collect_list(F.struct("anchor", "start", "count")).alias("regions")), "regions")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The regions' texts. Of equal regions in a batch the earliest goes on, the others are repeats."""
         for batch in batches:
             rows: dict[tuple[int, bytes], tuple[int, int, int]] = {}
-            repeats: list[Span] = []
+            repeats: dict[int, list[tuple[int, int]]] = {}
             order = np.argsort(batch.column("doc").to_numpy(zero_copy_only=False), kind="stable")
             for i in order.tolist():
                 doc, parts = batch.column("doc")[i].as_py(), units.split(batch.column("text")[i].as_py())
@@ -195,9 +196,10 @@ def repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
                         continue  # from another text with the same ID
                     first = rows.setdefault((anchor, units.join(parts[start:end])), (doc, start, count))
                     if first[:2] != (doc, start):
-                        repeats.append((doc, start, end))
+                        repeats.setdefault(doc, []).append((start, end))
             table = [(a, *place, text) for (a, text), place in rows.items()]
-            table += [(doc * 31 + begin, doc, begin, end, None) for doc, begin, end in repeats]
+            table += [(xxhash.xxh32_intdigest(b"%d" % (doc + begin)), doc, begin, end, None)
+                      for doc, spans in repeats.items() for begin, end in merged_spans(spans)]
             types = [pa.int64()] * 4 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*table), types)] if table else
                                              [pa.array([], t) for t in types], names=["anchor", "doc", "start", "count", "text"])
@@ -249,11 +251,10 @@ def _anchor_groups(batches: Iterator[pa.RecordBatch], spans: list[Span], window:
         yield groups
 
 
-def merged_spans(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
-    """The maximal runs that overlapping or touching spans cover, up to `size`."""
+def merged_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The maximal runs that overlapping or touching spans cover."""
     out: list[tuple[int, int]] = []
     for begin, end in sorted(spans):
-        end = min(end, size)
         if out and begin <= out[-1][1]:
             out[-1] = (out[-1][0], max(end, out[-1][1]))
         elif begin < end:
@@ -279,7 +280,7 @@ def remove_repeats(docs: DataFrame, units: Units, text_col: str = "text", id_col
             out = []
             for doc, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 parts = units.split(text.as_py())
-                runs = merged_spans([(s["begin"], s["end"]) for s in found or ()], len(parts))
+                runs = merged_spans([(s["begin"], min(s["end"], len(parts))) for s in found or ()])
                 keep = np.ones(len(parts), dtype=bool)
                 for begin, end in runs:
                     keep[begin:end] = False
