@@ -30,11 +30,12 @@ Pairs = tuple[dict[str, np.ndarray], dict[str, np.ndarray]]
 
 
 def column(values: pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column as numpy; binary values of equal length become the rows of a matrix of bytes."""
+    """An Arrow column as numpy; binary values become the rows of a matrix of bytes, padded with zeros."""
     array = values.combine_chunks()
     if pa.types.is_binary(array.type):
         raw = array.to_pylist()
-        return np.frombuffer(b"".join(raw), dtype=np.uint8).reshape(len(raw), -1)
+        width = max(map(len, raw))
+        return np.frombuffer(b"".join([r.ljust(width, b"\0") for r in raw]), dtype=np.uint8).reshape(len(raw), width)
     return array.to_numpy(zero_copy_only=False)
 
 
