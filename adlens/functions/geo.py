@@ -121,12 +121,18 @@ JSONP_PREFIX = "renderReverse&&renderReverse("
 def reply_payload(body: Column) -> Column:
     """The JSON text inside a JSONP reply: after the wrapper's prefix, up to
     the last `)`. NULL when the prefix is missing or no `)` follows."""
-    rest = F.substring(body, len(JSONP_PREFIX) + 1, 1 << 30)
+    rest = F.substring(body, F.lit(len(JSONP_PREFIX) + 1), F.length(body))
     # Position (1-based) of the last ')' in the rest of the body.
     last_close = F.length(rest) - F.locate(")", F.reverse(rest)) + 1
     return F.when(body.startswith(JSONP_PREFIX) & (F.locate(")", rest) > 0), F.substring(rest, 1, last_close - 1))
 
 
+def is_json_object(text: Column) -> Column:
+    """True for one JSON object and nothing else: no single quotes, no text after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT") & alone, F.lit(False))
+
+
 def business_from_parts(result_json: Column, pois_json: Column) -> Column:
     """Business area from a reply's top-level `result` and `pois` JSON texts.
 
@@ -134,7 +140,8 @@ def business_from_parts(result_json: Column, pois_json: Column) -> Column:
     the `tag` of the first POI; NULL when `result` is missing or not an
     object, or when neither gives a value.
     """
-    business = F.get_json_object(result_json, "$.business")
+    value = F.try_variant_get(F.try_parse_json(result_json), "$.business", "variant")
+    business = F.when(F.schema_of_variant(value) == "STRING", F.get_json_object(result_json, "$.business"))
     poi_tag = F.get_json_object(pois_json, "$[0].tag")
     is_object = F.coalesce(result_json.startswith("{"), F.lit(False))
     return F.when(is_object, F.coalesce(F.nullif(business, F.lit("")), poi_tag))

@@ -20,6 +20,7 @@ from adlens.functions.geo import (
     coordinate,
     in_box,
     interleave_spread,
+    is_json_object,
     reply_payload,
     spread_step,
 )
@@ -68,13 +69,14 @@ def event_geohash_cells(log: DataFrame, precision: int = 8) -> DataFrame:
 def geocoder_reply_areas(replies: DataFrame) -> DataFrame:
     """The business area named by each stored reverse-geocoder reply.
 
-    Each body is parsed once: `json_tuple` pulls the top-level `result` and
-    `pois` texts in a single pass (NULL when the body is not a JSON object),
-    and only those small texts are read further. Being a generator, it also
-    keeps later filters on the area from re-parsing the body.
+    `json_tuple` pulls the top-level `result` and `pois` texts in a single pass, and
+    only those small texts are read further. It accepts more than JSON, so bodies
+    must also parse strictly. Being a generator, it keeps later filters on the area
+    from re-parsing the body.
     """
-    parts = replies.select(
-        "lat", "longitude", F.json_tuple(reply_payload(F.col("body")), "result", "pois").alias("_result", "_pois"))
+    payload = replies.select("lat", "longitude", reply_payload(F.col("body")).alias("_payload"))
+    strict = F.when(is_json_object(F.col("_payload")), F.col("_payload"))
+    parts = payload.select("lat", "longitude", F.json_tuple(strict, "result", "pois").alias("_result", "_pois"))
     return parts.select("lat", "longitude", business_from_parts(F.col("_result"), F.col("_pois")).alias("business"))
 
 

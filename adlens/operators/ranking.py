@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.session import checkpointed
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first `k` rows of `df` under `order`, numbered 1..k in `rank_col`."""
@@ -30,8 +32,8 @@ def with_row_number(df: DataFrame, order: list[Column], rank_col: str = "rank",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("_part", F.spark_partition_id()))
+    # Written once: range boundaries are sampled, and a second run of the plan could draw others.
+    ranged = checkpointed(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(

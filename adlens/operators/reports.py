@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.functions.identity import user_key
 from adlens.functions.measures import measure_aggregates
 from adlens.operators.dictionaries import fill_app_name, filter_has_app
 from adlens.operators.ranking import top_k, with_row_number
@@ -94,3 +95,17 @@ def top_per_group(df: DataFrame, group: list[str], order: list, k: int, rank_col
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def reach_and_frequency(events: DataFrame) -> DataFrame:
+    """Per advertiser and number of impressions: users who saw that many, and those of them who clicked.
+
+    Impressions and clicks are effective ones of events with a user key. They are
+    counted per user first, so a placeholder identifier shuffles one row per task.
+    """
+    shown, clicked = (F.count_if(F.col("requestmode") == mode) for mode in (2, 3))
+    users = (events.where((F.col("iseffective") == 1) & F.col("requestmode").isin(2, 3))
+             .select("advertisersid", "requestmode", user_key().alias("user_key")).where(F.col("user_key").isNotNull())
+             .groupBy("advertisersid", "user_key").agg(shown.alias("frequency"), clicked.alias("clicks")))
+    return (users.where(F.col("frequency") > 0).groupBy("advertisersid", "frequency")
+            .agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("clicks") > 0).alias("clicking_users")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.dictionaries import parse_app_dictionary, stop_word_set
-from adlens.sources.tables import read_table, scan_parquet_log, spread_small_input, table_path
+from adlens.sources.tables import read_table, scan_parquet_log, table_path
 
 
 class Catalog:
@@ -31,11 +31,10 @@ class Catalog:
         return read_table(self.spark, self.data_dir, name)
 
     def events(self) -> DataFrame:
-        path = table_path(self.data_dir, "ad_events")
-        return spread_small_input(scan_parquet_log(self.spark, path), path)
+        return scan_parquet_log(self.spark, table_path(self.data_dir, "ad_events"))
 
     def log_lines(self) -> DataFrame:
-        return spread_small_input(self.table("log_lines"), table_path(self.data_dir, "log_lines"))
+        return self.table("log_lines")
 
     def apps(self) -> DataFrame:
         """The app dictionary parsed from its raw lines, one row per app ID."""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators import dictionaries as D
 from adlens.operators import reports as R
 from adlens.plans.catalog import Catalog
-from adlens.session import run_dir
+from adlens.session import output_dir
 from adlens.sources import raw_log as L
-from adlens.sources.sinks import write_new_version
+from adlens.sources.sinks import newest_version, write_new_version
 
 
 def parse_app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +22,14 @@ def stop_word_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_dictionary_load(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Upsert the raw dictionary file into the stored dictionary and write the
-    result as a new version; the previous version stays readable."""
+    result as a new version; the previous version stays readable.
+
+    Loads into one `table_root` build on each other; the first starts from the
+    data directory's own dictionary."""
     cat = Catalog(spark, data_dir)
-    merged = D.upsert_dictionary(cat.stored_apps().select("appid", "appname"), cat.apps(), "appid")
-    path = write_new_version(merged, table_root or run_dir(spark, "app_names"))
+    root = table_root or output_dir(spark, "app_names")
+    current = newest_version(spark, root, cat.stored_apps()).select("appid", "appname")
+    path = write_new_version(D.upsert_dictionary(current, cat.apps(), "appid"), root)
     return spark.read.parquet(path)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from adlens.functions.identity import user_key
 from adlens.operators import geo as G
 from adlens.plans.catalog import Catalog
-from adlens.session import run_dir
-from adlens.sources.sinks import write_new_version
+from adlens.session import output_dir
+from adlens.sources.sinks import newest_version, write_new_version
 
 
 def in_box_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,9 @@ def build_business_dictionary(spark: SparkSession, data_dir: str, table_root: st
     geocoder replies, upsert the areas by cell, and write the merged
     dictionary as a new version."""
     cat = Catalog(spark, data_dir)
-    merged = G.build_business_dictionary(cat.events(), cat.geo_replies(), cat.areas())
-    path = write_new_version(merged, table_root or run_dir(spark, "area_cells"))
+    root = table_root or output_dir(spark, "area_cells")
+    merged = G.build_business_dictionary(cat.events(), cat.geo_replies(), newest_version(spark, root, cat.areas()))
+    path = write_new_version(merged, root)
     return spark.read.parquet(path)
 
 

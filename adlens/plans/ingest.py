@@ -43,3 +43,9 @@ def redelivered_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.ingest_quality_by_file(Catalog(spark, data_dir).log_lines())
+
+
+def delivery_lateness_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: how late its lines were delivered, and how many by more than two days."""
+    cat = Catalog(spark, data_dir)
+    return L.delivery_lateness(cat.log_lines(), cat.table("log_deliveries"))

@@ -98,3 +98,8 @@ def city_ranking_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_city_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.province_city_lists(Catalog(spark, data_dir).events())
+
+
+def advertiser_reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users saw each advertiser's ads once, twice and so on, and how many of them clicked."""
+    return R.reach_and_frequency(Catalog(spark, data_dir).events())

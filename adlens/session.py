@@ -74,3 +74,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path, unique to this call, under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/adlens/{name}-{uuid.uuid4().hex}"
+
+
+OUTPUT_ROOT_CONF = "spark.adlens.output.dir"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Where a job that continues its earlier runs keeps its files.
+
+    With the session setting `spark.adlens.output.dir` this is the same folder in
+    every run, so a restarted stream resumes; without it, a fresh one.
+    """
+    root = spark.conf.get(OUTPUT_ROOT_CONF, None)
+    return f"{root.rstrip('/')}/{name}" if root else run_dir(spark, name)

@@ -26,26 +26,31 @@ from adlens.functions.parsing import (
     parse_double,
     parse_int,
 )
-from adlens.schema import DOUBLE, INT, LEGACY_COLUMN_NAMES, LOG_FIELDS, LOG_SCHEMA, N_FIELDS, STRING
+from adlens.schema import DOUBLE, INT, LEGACY_COLUMN_NAMES, LOG_COLUMNS, LOG_FIELDS, LOG_SCHEMA, N_FIELDS, STRING
 
 
 def _fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+def _width(line: Column) -> Column:
+    """Number of comma-separated fields."""
+    return F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1
+
+
 def split_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines wide enough to be events, with `fields`: every field in order.
 
     Other columns of `lines` (file name, line number) are carried along.
     """
     keep = [c for c in lines.columns if c != line_col]
-    return (lines.select(*keep, _fields(F.col(line_col)).alias("fields"))
-            .where(F.size("fields") >= N_FIELDS))
+    # Counting commas tells the width; the kept lines are then split once.
+    return lines.where(_width(F.col(line_col)) >= N_FIELDS).select(*keep, _fields(F.col(line_col)).alias("fields"))
 
 
 def rejected_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines too short to be events, unchanged, with their field count."""
-    return (lines.withColumn("n_fields", F.size(_fields(F.col(line_col))).cast("int"))
+    return (lines.withColumn("n_fields", _width(F.col(line_col)))
             .where(F.col("n_fields") < N_FIELDS))
 
 
@@ -165,6 +170,36 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def _seconds(text: Column) -> Column:
+    """Seconds of a `yyyy-MM-dd HH:mm:ss` text read as UTC; NULL for anything else."""
+    exact = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), text)
+    return F.unix_seconds(F.try_to_timestamp(F.concat(exact, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
+
+
+def delivery_lateness(lines: DataFrame, deliveries: DataFrame, bound_s: int = 48 * 3600) -> DataFrame:
+    """Per file found in either table, how long after their request time its lines were delivered.
+
+    Copies of a line count once. Lines without a request time, and files without a
+    delivery time, have no lateness. Only times are shuffled, not the lines.
+    """
+    fields = _fields(F.col("line"))
+    requested = F.when(F.size(fields) >= N_FIELDS, _seconds(F.get(fields, F.lit(LOG_COLUMNS.index("requestdate")))))
+    once = (lines.select("file_name", "line_no", requested.alias("requested"))
+            .groupBy("file_name", "line_no").agg(F.max("requested").alias("requested")))
+    # Files have few different seconds, so the exact median is taken over counts.
+    counted = once.groupBy("file_name", "requested").agg(F.count(F.lit(1)).alias("n"))
+    files = deliveries.select("file_name", "delivered_at", _seconds(F.col("delivered_at")).alias("delivered"))
+    joined = counted.join(files, "file_name", "full").withColumn("late", F.col("delivered") - F.col("requested"))
+    timed = F.col("late").isNotNull()
+    return joined.groupBy("file_name").agg(
+        F.max("delivered_at").alias("delivered_at"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum(F.when(timed, F.col("n"))), F.lit(0)).alias("timed_lines"),
+        F.max("late").alias("max_lateness_s"),
+        F.percentile("late", 0.5, F.coalesce("n", F.lit(1))).alias("median_lateness_s"),
+        F.coalesce(F.sum(F.when(F.col("late") > bound_s, F.col("n"))), F.lit(0)).alias("over_48h"))
+
+
 def normalize_log_schema(df: DataFrame) -> DataFrame:
     """Bring any of the stored log layouts to the canonical 85 columns.
 

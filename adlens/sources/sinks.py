@@ -120,3 +120,9 @@ def latest_version(spark: SparkSession, table_root: str) -> str | None:
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             names.append(name)
     return f"{table_root.rstrip('/')}/{max(names)}" if names else None
+
+
+def newest_version(spark: SparkSession, table_root: str, otherwise: DataFrame) -> DataFrame:
+    """The newest version under `table_root`, or `otherwise` before the first one."""
+    path = latest_version(spark, table_root)
+    return spark.read.parquet(path) if path else otherwise

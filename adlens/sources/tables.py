@@ -7,8 +7,6 @@ Parquet scan because nothing here forces a projection.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,39 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def _size_in_bytes(text: str) -> int:
-    match = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", text)
-    if not match or match.group(2).lower() not in _SIZE_UNITS:
-        raise ValueError(f"not a byte size: {text!r}")
-    return int(match.group(1)) * _SIZE_UNITS[match.group(2).lower()]
-
-
-def spread_small_input(df: DataFrame, path: str) -> DataFrame:
-    """`df` (read from `path`), spread round-robin over the cluster's cores
-    when the stored input is too small to give every core a split.
-
-    A table stored as one large Parquet row group is read by one task, and
-    the per-row work after it (parsing, tagging) would run on one core. The
-    decision uses the file count and total size from the file system, the
-    same figures Spark splits by; input with at least one file or one split
-    per core, as any large table has, is returned unchanged, so this never
-    adds a shuffle at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    summary = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath)
-    split_bytes = _size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if summary.getFileCount() >= cores or summary.getLength() >= cores * split_bytes:
-        return df
-    return df.repartition(cores)
-
-
 def scan_parquet_log(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:
     """The typed ad log at `path`, in the canonical layout; optionally
     registered as a temporary view for SQL."""

@@ -17,6 +17,8 @@ state store provider.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from adlens.operators.reports import app_request_funnel
 from adlens.operators.profiles import user_tag_rows
 from adlens.plans.catalog import Catalog
 from adlens.schema import LOG_SCHEMA
-from adlens.session import run_dir
+from adlens.session import output_dir
 from adlens.sources import raw_log as L
 from adlens.sources.tables import table_path
 
@@ -38,7 +40,8 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     A table stored as a single file is watched through its folder, filtered
     to that file name.
     """
-    reader = spark.readStream.schema(schema)
+    # Files are read however old they are: by default Spark skips those a week older than the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm
@@ -71,9 +74,9 @@ def latest_snapshot(spark: SparkSession, root: str, upto: int | None = None) ->
     return max(found) if found else None
 
 
-def current_rows(spark: SparkSession, root: str, keys: list[str], upto: int | None = None) -> DataFrame:
-    """The newest row of each key as of batch `upto` (default: all batches):
-    the newest snapshot merged with the update batches written after it."""
+def published_rows(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """What was published as of batch `upto` (default: all batches), with its `batch_id`:
+    the newest snapshot and the update batches written after it."""
     snap = latest_snapshot(spark, root, upto)
     updates = spark.read.option("basePath", f"{root}/updates").parquet(f"{root}/updates")
     if snap is not None:
@@ -83,96 +86,102 @@ def current_rows(spark: SparkSession, root: str, keys: list[str], upto: int | No
     if snap is not None:
         snapshot = spark.read.parquet(f"{root}/snapshots/upto={snap}").withColumn("batch_id", F.lit(snap))
         updates = snapshot.unionByName(updates.withColumn("batch_id", F.col("batch_id").cast("int")))
+    return updates
+
+
+def current_rows(spark: SparkSession, root: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """The newest row of each key as of batch `upto`."""
+    updates = published_rows(spark, root, upto)
     cols = [c for c in updates.columns if c != "batch_id"]
     latest = F.max_by(F.struct(*cols), F.col("batch_id")).alias("_row")
     return updates.groupBy(*keys).agg(latest).select("_row.*")
 
 
-def _batch_writer(root: str, keys: list[str], compact_every: int, on_batch=None):
+def _batch_writer(root: str, current: Callable[[SparkSession, int], DataFrame], compact_every: int, on_batch=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
-            snapshot = current_rows(batch.sparkSession, root, keys, upto=batch_id)
-            snapshot.write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id}")
+            current(batch.sparkSession, batch_id).write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id}")
         if on_batch is not None:
             on_batch(batch, batch_id)
     return write
 
 
-def run_update_stream(aggregated: DataFrame, root: str, name: str | None, keys: list[str], on_batch=None,
-                      available_now: bool = True, compact_every: int = 50):
-    """Run a streaming aggregation in update mode with per-batch update folders
-    and a snapshot of the current rows every `compact_every` batches.
+def run_stream(rows: DataFrame, root: str, write: Callable[[DataFrame, int], None], mode: str, available_now: bool = True):
+    """Hand every micro-batch to `write`.
 
     With `available_now` the query processes everything present and stops;
     otherwise it keeps running and the handle is returned.
     """
-    writer = (aggregated.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{root}/checkpoint")
-              .foreachBatch(_batch_writer(root, keys, compact_every, on_batch)))
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
     return query
 
 
+def run_update_stream(aggregated: DataFrame, root: str, keys: list[str], available_now: bool = True, compact_every: int = 50):
+    """Run a streaming aggregation in update mode with per-batch update folders
+    and a snapshot of the current rows every `compact_every` batches."""
+    write = _batch_writer(root, lambda spark, upto: current_rows(spark, root, keys, upto), compact_every)
+    return run_stream(aggregated, root, write, "update", available_now)
+
+
 def streaming_region_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None, compact_every: int = 50,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The regional measures kept up to date over the event table read as a stream."""
-    root = out_dir or run_dir(spark, "streaming_region_kpis")
+    root = out_dir or output_dir(spark, "streaming_region_kpis")
     events = read_stream(spark, table_path(data_dir, "ad_events"), LOG_SCHEMA, max_files_per_trigger)
     aggregated = events.groupBy("provincename", "cityname").agg(*measure_aggregates("independent"))
     keys = ["provincename", "cityname"]
-    run_update_stream(aggregated, root, None, keys, compact_every=compact_every)
+    run_update_stream(aggregated, root, keys, compact_every=compact_every)
     return current_rows(spark, root, keys)
 
 
 def streaming_app_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None, compact_every: int = 50,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Request funnel per app name (legacy first-match rules) from raw lines read as a stream."""
-    root = out_dir or run_dir(spark, "streaming_app_funnel")
+    root = out_dir or output_dir(spark, "streaming_app_funnel")
     lines = read_stream(spark, table_path(data_dir, "log_lines"), LOG_LINES_SCHEMA, max_files_per_trigger)
     aggregated = app_request_funnel(L.ingest_log_lines(lines), Catalog(spark, data_dir).apps(), "first_match")
-    run_update_stream(aggregated, root, None, ["appname"], compact_every=compact_every)
+    run_update_stream(aggregated, root, ["appname"], compact_every=compact_every)
     return current_rows(spark, root, ["appname"])
 
 
 def streaming_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, compact_every: int = 50,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """User tag profiles kept up to date over the event table read as a stream."""
-    root = out_dir or run_dir(spark, "streaming_user_profiles")
+    root = out_dir or output_dir(spark, "streaming_user_profiles")
     cat = Catalog(spark, data_dir)
     events = read_stream(spark, table_path(data_dir, "ad_events"), LOG_SCHEMA, max_files_per_trigger)
     rows = user_tag_rows(events, cat.apps(), cat.stop_words(), cat.areas())
     aggregated = rows.groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
-    run_update_stream(aggregated, root, None, ["user_key", "tag"], compact_every=compact_every)
+    run_update_stream(aggregated, root, ["user_key", "tag"], compact_every=compact_every)
     return current_rows(spark, root, ["user_key", "tag"])
 
 
+def hourly_totals(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Each hour's counts, added up over the batches up to `upto`."""
+    return published_rows(spark, root, upto).groupBy("window_start").agg(
+        *[F.sum(c).alias(c) for c in ("requests", "impressions", "clicks")], F.max("latest_event").alias("latest_event"))
+
+
 def _closed_window_marker(root: str, lateness_hours: int):
-    """After each batch, record the windows that can no longer change.
+    """After each batch, record the windows that are complete.
 
-    A window is closed once its end is `lateness_hours` behind the latest
-    event time seen so far, the same rule by which the watermark drops late
-    rows and evicts window state.
+    A window counts as complete once its end is `lateness_hours` behind the
+    latest event time seen so far. Rows that come later still are counted in the
+    totals, but the window is not recorded again.
     """
     def mark(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        now_rows = current_rows(spark, root, ["window_start"], upto=batch_id)
-        # A window's latest event time only grows, so the newest rows hold the horizon.
-        now = now_rows.agg(F.max("latest_event")).first()[0]
-        before = None
-        if batch_id > 0:
-            before = current_rows(spark, root, ["window_start"], upto=batch_id - 1).agg(
-                F.max("latest_event")).first()[0]
+        totals = hourly_totals(spark, root, batch_id)
+        now = totals.agg(F.max("latest_event")).first()[0]
+        before = hourly_totals(spark, root, batch_id - 1).agg(F.max("latest_event")).first()[0] if batch_id > 0 else None
         lag = F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
         # Window starts are the text's hours; event times are the same text read as UTC.
         start = F.to_timestamp(F.concat(F.col("window_start").cast("string"), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
-        closing = now_rows.where(start + lag <= F.lit(now))
+        closing = totals.where(start + lag <= F.lit(now))
         if before is not None:
             closing = closing.where(start + lag > F.lit(before))
         (closing.select("window_start", "requests", "impressions", "clicks").write.mode("overwrite")
@@ -184,31 +193,30 @@ def hourly_traffic_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
                           max_files_per_trigger: int | None = None, lateness_hours: int = 48,
                           compact_every: int = 50) -> DataFrame:
     """Hourly event-time windows of requests, impressions and clicks from raw
-    lines read as a stream, counting rows up to `lateness_hours` late.
+    lines read as a stream.
 
-    Every batch publishes its changed windows; a window is also written to
-    `closed/` once it can no longer change. Returns every window's latest
-    counts, so over a whole input no row is dropped.
+    Every batch publishes its own counts per hour, and reading adds them up, so
+    no row is dropped however late it comes or in whatever order files arrive. A
+    window is also written to `closed/` once it is `lateness_hours` old.
     """
-    root = out_dir or run_dir(spark, "hourly_traffic_stream")
+    root = out_dir or output_dir(spark, "hourly_traffic_stream")
     lines = read_stream(spark, table_path(data_dir, "log_lines"), LOG_LINES_SCHEMA, max_files_per_trigger)
     # The text is read as UTC, so hour windows line up with the text's hours
     # whatever the session time zone; the reported start is the text's hour.
     events = L.ingest_log_lines(lines).select(
         F.try_to_timestamp(F.concat(F.col("requestdate"), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")).alias("event_time"),
         F.substring("requestdate", 1, 13).alias("hour"),
-        "requestmode")
-    windows = (events.where(F.col("event_time").isNotNull())
-               .withWatermark("event_time", f"{lateness_hours} hours")
-               .groupBy(F.window("event_time", "1 hour").alias("w"), "hour")
-               .agg(F.count_if(F.col("requestmode") == 1).alias("requests"),
-                    F.count_if(F.col("requestmode") == 2).alias("impressions"),
-                    F.count_if(F.col("requestmode") == 3).alias("clicks"),
-                    F.max("event_time").alias("latest_event"))
-               .select(F.to_timestamp_ntz(F.concat(F.col("hour"), F.lit(":00:00"))).alias("window_start"),
-                       "requests", "impressions", "clicks", "latest_event"))
-    run_update_stream(windows, root, None, ["window_start"], on_batch=_closed_window_marker(root, lateness_hours),
-                      compact_every=compact_every)
-    latest = current_rows(spark, root, ["window_start"])
-    return latest.select("window_start", "requests", "impressions", "clicks")
-
+        "requestmode").where(F.col("event_time").isNotNull())
+    publish = _batch_writer(root, lambda session, upto: hourly_totals(session, root, upto), compact_every,
+                            _closed_window_marker(root, lateness_hours))
+
+    def count_hours(batch: DataFrame, batch_id: int) -> None:
+        start = F.to_timestamp_ntz(F.concat(F.col("hour"), F.lit(":00:00"))).alias("window_start")
+        publish(batch.groupBy(start).agg(
+            F.count_if(F.col("requestmode") == 1).alias("requests"),
+            F.count_if(F.col("requestmode") == 2).alias("impressions"),
+            F.count_if(F.col("requestmode") == 3).alias("clicks"),
+            F.max("event_time").alias("latest_event")), batch_id)
+
+    run_stream(events, root, count_hours, "append")
+    return hourly_totals(spark, root).drop("latest_event")
