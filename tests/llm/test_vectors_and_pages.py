@@ -1,6 +1,5 @@
 """Operators on embeddings, URLs and pages, over small rows made up here."""
 
-import fnmatch
 import re
 
 import numpy as np
@@ -62,12 +61,11 @@ def test_automaton_equals_regular_expressions():
     rng = np.random.default_rng(5)
     pieces = [".", "a", "b", "/", "org", "com", "x", "y", "casino", "net/en/1", ".exe", "plain", "é"]
     urls = ["", "plain", ".b.org/", ".a.com/x1/y"] + ["".join(rng.choice(pieces, rng.integers(1, 9))) for _ in range(500)]
-    rules = [url_filter.UrlRule(p * k, "block") for p in PATTERNS for k in (1,)] + [url_filter.UrlRule("z" * 100 + "*", "block")]
+    rules = [url_filter.UrlRule(p, "block") for p in PATTERNS] + [url_filter.UrlRule("z" * 100 + "*", "block")]
     found = url_filter.RuleAutomaton(rules).matches([u.encode() for u in urls])
     for column, rule in enumerate(rules):
         pattern = re.escape(rule.pattern).replace(r"\*\*", "(?s:.*)").replace(r"\*", "[^/]*")
         assert found[:, column].tolist() == [re.fullmatch(pattern, u) is not None for u in urls]
-    assert fnmatch.fnmatch("x.exe", "*.exe")
 
 
 @pytest.mark.parametrize("url,expected", [
