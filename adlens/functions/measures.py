@@ -92,3 +92,8 @@ def measure_aggregates(rules: str = "independent", measures: list[str] | None =
             raise ValueError(f"unknown measure {name!r}")
         out.append(expr.alias(name))
     return out
+
+
+def merged_measures(measures: list[str] | None = None) -> list[Column]:
+    """The measures of a group from those of its parts."""
+    return [F.sum(name).alias(name) for name in measures or MEASURES]

@@ -102,21 +102,11 @@ def keyword_candidates(min_len: int = KEYWORD_MIN_LEN, max_len: int = KEYWORD_MA
     return F.array_distinct(F.filter(keyword_pieces(), keep))
 
 
-def keyword_tags(stop_words: list[str] | None = None,
-                 min_len: int = KEYWORD_MIN_LEN, max_len: int = KEYWORD_MAX_LEN, sort: bool = True) -> Column:
-    """`K` + each kept keyword, sorted unless `sort` is off (callers that
-    explode the tags need no order); `stop_words` is a small literal set.
-
-    The set is compared with an IN list, which the optimizer turns into a hash
-    set lookup. Large stop-word tables go through a join instead; see
-    `adlens.operators.tagging`.
-    """
-    words = keyword_candidates(min_len, max_len)
-    if stop_words:
-        literal = [F.lit(w) for w in sorted(set(stop_words))]
-        words = F.filter(words, lambda w: ~w.isin(*literal))
-    tags = F.transform(words, lambda w: F.concat(F.lit("K"), w))
-    return F.sort_array(tags) if sort else tags
+def keyword_tags(stop_tags: Column | None = None,
+                 min_len: int = KEYWORD_MIN_LEN, max_len: int = KEYWORD_MAX_LEN) -> Column:
+    """`K` + each distinct keyword of the allowed length, but for those in the array `stop_tags`."""
+    tags = F.transform(keyword_candidates(min_len, max_len), lambda w: F.concat(F.lit("K"), w))
+    return tags if stop_tags is None else F.array_except(tags, stop_tags)
 
 
 def region_tags() -> Column:

@@ -80,19 +80,35 @@ def geocoder_reply_areas(replies: DataFrame) -> DataFrame:
     return parts.select("lat", "longitude", business_from_parts(F.col("_result"), F.col("_pois")).alias("business"))
 
 
-def with_business_area(log: DataFrame, areas: DataFrame, precision: int = 8) -> DataFrame:
-    """Adds `geohash` (in-box events only) and `business`, the area of exactly
-    that cell (NULL when the cell is unknown). No event is dropped."""
+def with_cell_area(located: DataFrame, areas: DataFrame) -> DataFrame:
+    """Adds `business`, the area of exactly the row's `geohash` (NULL when the
+    cell is unknown). No row is dropped."""
     cells = areas.select(F.col("geohash").alias("_cell"), F.col("business"))
-    located = with_geohash(log, precision)
     return located.join(cells, located["geohash"] == cells["_cell"], "left").drop("_cell")
 
 
+def with_business_area(log: DataFrame, areas: DataFrame, precision: int = 8) -> DataFrame:
+    """Adds `geohash` (in-box events only) and `business`, its area."""
+    return with_cell_area(with_geohash(log, precision), areas)
+
+
 def events_with_business_area(log: DataFrame, areas: DataFrame) -> DataFrame:
     return with_business_area(log.select("sessionid", "lat", "longitude"), areas).select(
         "sessionid", "geohash", "business")
 
 
+def area_coverage(log: DataFrame, areas: DataFrame, by: list[str]) -> DataFrame:
+    """Per group: in-box events, those in a cell of known business area, and their share.
+
+    Events are counted by cell first, so only one row per group and cell meets the areas.
+    """
+    cells = with_geohash(filter_geo_box(log)).groupBy(*by, "geohash").agg(F.count(F.lit(1)).alias("n"))
+    known = areas.select(F.col("geohash").alias("_cell"), F.lit(True).alias("_known"))
+    report = cells.join(known, cells["geohash"] == known["_cell"], "left").groupBy(*by).agg(
+        F.sum("n").alias("inbox_events"), F.sum(F.when(F.col("_known"), F.col("n")).otherwise(0)).alias("known_events"))
+    return report.withColumn("coverage", F.col("known_events") / F.col("inbox_events"))
+
+
 def resolve_business_areas(log: DataFrame, replies: DataFrame, precision: int = 8) -> DataFrame:
     """New (geohash, business) pairs from the log's in-box coordinates.
 

@@ -3,7 +3,8 @@
 Keywords are counted per row before anything is shuffled: a row's tokens
 are sorted and run-length encoded with array functions, so a row with many
 repeats of one word emits one (token, occurrences) pair, and the global
-count is one map-side-combined aggregation by token.
+count is one map-side-combined aggregation by token. Stop words are removed
+from the counts, so only one row per token meets them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
 from adlens.functions.arrays import explode_rows
-from adlens.operators.tagging import small_stop_words, tag_keywords
+from adlens.operators.dictionaries import remove_stop_words
 
 
 def with_token_runs(log: DataFrame, out: str = "runs") -> DataFrame:
@@ -40,19 +41,16 @@ def with_token_runs(log: DataFrame, out: str = "runs") -> DataFrame:
 def keyword_token_counts(log: DataFrame, stop_words: DataFrame | None) -> DataFrame:
     """(token, occurrences, events) for every keyword piece that is not a stop word."""
     runs = explode_rows(with_token_runs(log.select("keywords")), F.col("runs"), "r").select("r.token", "r.occ")
-    words = small_stop_words(stop_words)
-    if words:
-        runs = runs.where(~F.col("token").isin(*words))
-    elif words is None:
-        runs = runs.join(stop_words.select(F.col("word").alias("token")), "token", "left_anti")
-    return runs.groupBy("token").agg(F.sum("occ").alias("occurrences"), F.count(F.lit(1)).alias("events"))
+    counts = runs.groupBy("token").agg(F.sum("occ").alias("occurrences"), F.count(F.lit(1)).alias("events"))
+    return counts if stop_words is None else remove_stop_words(counts, stop_words, "token")
 
 
 def keyword_tag_counts(log: DataFrame, stop_words: DataFrame | None, by: list[str] = ()) -> DataFrame:
     """Rows carrying each keyword tag, per group of `by`."""
-    tagged = tag_keywords(log.select(*by, "keywords"), stop_words, out="_kw")
-    return (explode_rows(tagged, F.col("_kw"), "tag", *by)
-            .groupBy(*by, "tag").agg(F.count(F.lit(1)).alias("events")))
+    counts = (explode_rows(log, T.keyword_candidates(), "word", *by)
+              .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("events")))
+    kept = counts if stop_words is None else remove_stop_words(counts, stop_words)
+    return kept.select(*by, F.concat(F.lit("K"), F.col("word")).alias("tag"), "events")
 
 
 def heavy_keyword_tags(log: DataFrame, stop_words: DataFrame | None, min_share: float = 0.01) -> DataFrame:

@@ -19,7 +19,7 @@ from adlens.functions.geo import in_box
 from adlens.functions.identity import DEVICE_ID_INPUTS, device_ids, has_device_id, user_key
 from adlens.operators.dictionaries import with_dictionary_name
 from adlens.operators.geo import with_business_area
-from adlens.operators.tagging import small_stop_words
+from adlens.operators.tagging import stop_tags
 
 # Columns the tag families and the user key read.
 TAG_INPUTS = [
@@ -55,23 +55,15 @@ def user_tag_rows(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None,
     needed = list(dict.fromkeys([*TAG_INPUTS, *DEVICE_ID_INPUTS, *keep]))
     events = identified_events(log.select(*needed)).select("user_key", *TAG_INPUTS, *keep)
     joined = with_business_area(with_dictionary_name(events, apps), areas)
-    words = small_stop_words(stop_words)
-    keywords = T.keyword_tags(words, sort=False) if words is not None else F.transform(
-        T.keyword_candidates(), lambda w: F.concat(F.lit("K"), w))
     tags = F.array_distinct(F.concat(
         T.ad_slot_tags(),
         T.app_channel_tags(F.col("_dict_name"), F.col("_dict_hit")),
         T.device_tags(),
-        keywords,
+        T.keyword_tags(stop_tags(stop_words)),
         T.region_tags(),
         T.business_area_tags(in_box(F.col("lat"), F.col("longitude")), F.col("business")),
     ))
-    rows = explode_rows(joined, tags, "tag", "user_key", *keep)
-    if words is None:
-        stop_key = F.when(F.col("tag").startswith("K"), F.substring("tag", 2, 1 << 30))
-        rows = (rows.withColumn("word", stop_key)
-                .join(stop_words.select("word"), "word", "left_anti").drop("word"))
-    return rows
+    return explode_rows(joined, tags, "tag", "user_key", *keep)
 
 
 def user_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None, areas: DataFrame,

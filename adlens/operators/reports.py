@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.identity import user_key
-from adlens.functions.measures import measure_aggregates
+from adlens.functions.measures import measure_aggregates, merged_measures
 from adlens.operators.dictionaries import fill_app_name, filter_has_app
+from adlens.operators.geo import with_cell_area, with_geohash
 from adlens.operators.ranking import top_k, with_row_number
 
 REGION = ("provincename", "cityname")
@@ -35,11 +36,27 @@ def region_kpis_first_match(log: DataFrame, by=REGION) -> DataFrame:
     return kpi_report(log, by, "first_match")
 
 
+def kpis_by_app(log: DataFrame, apps: DataFrame, rules: str = "independent",
+                measures: list[str] | None = None) -> DataFrame:
+    """The measures per app name, empty names filled from the dictionary, else 不明确.
+
+    Events are summed by their own ID and name first, so only one row per app
+    meets the dictionary, however large it or an app is.
+    """
+    apps_seen = kpi_report(log, ["appid", "appname"], rules, measures)
+    return fill_app_name(apps_seen, apps).groupBy("appname").agg(*merged_measures(measures))
+
+
+def kpis_by_business_area(log: DataFrame, areas: DataFrame) -> DataFrame:
+    """The measures per business area, summed by cell before the areas are looked up."""
+    cells = kpi_report(with_geohash(log), ["geohash"])
+    return with_cell_area(cells, areas).groupBy("business").agg(*merged_measures())
+
+
 def app_request_funnel(log: DataFrame, apps: DataFrame, rules: str = "first_match") -> DataFrame:
     """Request counts (raw, valid, ad) per app name for events with an app ID,
     empty names filled from the dictionary, else 不明确."""
-    named = fill_app_name(filter_has_app(log), apps)
-    return kpi_report(named, ["appname"], rules, measures=["ysqq", "yxqq", "ggqq"])
+    return kpis_by_app(filter_has_app(log), apps, rules, ["ysqq", "yxqq", "ggqq"])
 
 
 def city_counts(log: DataFrame, count_col: str = "pccount") -> DataFrame:

@@ -1,10 +1,8 @@
 """Per-event tags, one array column per tag family or all families together.
 
 Dictionary lookups are joins: the app dictionary on `appid`, the area
-dictionary on the event's geohash cell. The stop-word set is applied inside
-the keyword array when it is small (at most `MAX_LITERAL_STOP_WORDS` words,
-checked before use), and through an anti join on the exploded keywords when
-it is larger.
+dictionary on the event's geohash cell. The stop-word set is a small fixed
+table, read as one array by a subquery that runs once.
 """
 
 from __future__ import annotations
@@ -13,29 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
-from adlens.functions.arrays import explode_rows
 from adlens.functions.geo import in_box
 from adlens.operators.dictionaries import with_dictionary_name
 from adlens.operators.geo import with_business_area
-from adlens.session import checkpointed
 
-# Largest stop-word set that is inlined into expressions as an IN list.
-MAX_LITERAL_STOP_WORDS = 10_000
 
-
-def small_stop_words(stop_words: DataFrame | None, limit: int | None = None) -> list[str] | None:
-    """The stop words as a list when there are at most `limit` of them
-    (default `MAX_LITERAL_STOP_WORDS`), else None.
-
-    At most `limit + 1` rows are fetched, so the check itself is bounded.
-    """
+def stop_tags(stop_words: DataFrame | None) -> Column | None:
+    """The keyword tags of all stop words, as one array."""
     if stop_words is None:
-        return []
-    limit = MAX_LITERAL_STOP_WORDS if limit is None else limit
-    rows = stop_words.select("word").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
         return None
-    return [r["word"] for r in rows]
+    return stop_words.agg(F.collect_set(F.concat(F.lit("K"), F.col("word")))).scalar()
 
 
 def tag_ad_slot(log: DataFrame) -> DataFrame:
@@ -62,27 +47,8 @@ def tag_business_area(log: DataFrame, areas: DataFrame) -> DataFrame:
     return joined.withColumn("tags", tags).drop("geohash", "business")
 
 
-def _keyword_tags_by_join(log: DataFrame, stop_words: DataFrame, out: str) -> DataFrame:
-    """Keyword tags for large stop-word sets: explode, anti join, regroup.
-
-    Rows get an ID that both branches must agree on, so the numbered rows are
-    written once to the checkpoint folder and read by both.
-    """
-    rows = checkpointed(log.withColumn("_row", F.monotonically_increasing_id()))
-    words = explode_rows(rows, T.keyword_candidates(), "word", "_row")
-    kept = words.join(stop_words.select("word"), "word", "left_anti")
-    per_row = kept.groupBy("_row").agg(
-        F.sort_array(F.collect_list(F.concat(F.lit("K"), F.col("word")))).alias(out))
-    empty = F.array().cast("array<string>")
-    return (rows.join(per_row, "_row", "left")
-            .withColumn(out, F.coalesce(F.col(out), empty)).drop("_row"))
-
-
 def tag_keywords(log: DataFrame, stop_words: DataFrame | None, out: str = "tags") -> DataFrame:
-    words = small_stop_words(stop_words)
-    if words is None:
-        return _keyword_tags_by_join(log, stop_words, out)
-    return log.withColumn(out, T.keyword_tags(words))
+    return log.withColumn(out, F.sort_array(T.keyword_tags(stop_tags(stop_words))))
 
 
 def event_tags(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None, areas: DataFrame,
@@ -91,16 +57,15 @@ def event_tags(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None, ar
 
     `extra` takes further ARRAY<STRING> expressions of the caller's own.
     """
-    with_kw = tag_keywords(log, stop_words, out="_kw")
-    joined = with_business_area(with_dictionary_name(with_kw, apps), areas)
+    joined = with_business_area(with_dictionary_name(log, apps), areas)
     families = [
         T.ad_slot_tags(),
         T.app_channel_tags(F.col("_dict_name"), F.col("_dict_hit")),
         T.device_tags(),
-        F.col("_kw"),
+        T.keyword_tags(stop_tags(stop_words)),
         T.region_tags(),
         T.business_area_tags(in_box(F.col("lat"), F.col("longitude")), F.col("business")),
         *extra,
     ]
     tags = F.sort_array(F.array_distinct(F.concat(*families)))
-    return joined.withColumn("tags", tags).drop("_kw", "_dict_name", "_dict_hit", "geohash", "business")
+    return joined.withColumn("tags", tags).drop("_dict_name", "_dict_hit", "geohash", "business")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import reports as R
+from adlens.operators.dictionaries import enrich_log
 from adlens.plans.catalog import Catalog
-from adlens.session import run_dir
+from adlens.session import checkpointed, run_dir
 from adlens.sources import raw_log as L
 from adlens.sources import sinks as K
 
@@ -37,12 +38,32 @@ def city_counts_json_export(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def city_counts_by_province_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw-log city counts written with one folder per province; returns the
-    rows read back with '' restored."""
+    rows read back with '' restored. Fails unless there are as many folders as provinces."""
     out = out_dir or run_dir(spark, "city_counts_by_province")
     counts = _raw_fields(spark, data_dir).groupBy("provincename", "cityname").agg(
         F.count(F.lit(1)).alias("pccount"))
+    counts = checkpointed(counts)
+    provinces = counts.agg(F.count_distinct("provincename")).first()[0]
     K.export_by_province(counts, out)
-    return K.read_by_province(spark, out).select("provincename", "cityname", "pccount")
+    written = K.read_by_province(spark, out)
+    folders = {path.rsplit("/", 1)[0] for path in written.inputFiles()}
+    if len(folders) != provinces:
+        raise RuntimeError(f"{provinces} provinces were counted, but {len(folders)} folders written to {out}")
+    return written.select("provincename", "cityname", "pccount")
+
+
+def enriched_events_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Events with an app ID, names filled from the stored dictionary, written as
+    comma-separated text in column order; returns the lines read back.
+
+    NULL is written as an empty field.
+    """
+    cat = Catalog(spark, data_dir)
+    out = out_dir or run_dir(spark, "enriched-events")
+    events = enrich_log(L.ingest_log_lines(cat.log_lines(), all_columns=True), cat.stored_apps())
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in events.columns]
+    K.export_text(events, out, F.concat_ws(",", *fields))
+    return spark.read.text(out).withColumnRenamed("value", "line")
 
 
 def province_city_lists_bucket_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

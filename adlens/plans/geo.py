@@ -51,11 +51,5 @@ def geohash_cell_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: in-box events, those in a cell of known business area, and the share."""
     cat = Catalog(spark, data_dir)
-    inbox = G.filter_geo_box(cat.events().select("provincename", "cityname", "lat", "longitude"))
-    known_cells = cat.areas().select(F.col("geohash").alias("_cell"), F.lit(True).alias("_known"))
-    located = G.with_geohash(inbox)
-    joined = located.join(known_cells, located["geohash"] == known_cells["_cell"], "left")
-    report = joined.groupBy("provincename", "cityname").agg(
-        F.count(F.lit(1)).alias("inbox_events"),
-        F.count_if(F.coalesce(F.col("_known"), F.lit(False))).alias("known_events"))
-    return report.withColumn("coverage", F.col("known_events") / F.col("inbox_events"))
+    events = cat.events().select("provincename", "cityname", "lat", "longitude")
+    return G.area_coverage(events, cat.areas(), ["provincename", "cityname"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import reports as R
 from adlens.plans.catalog import Catalog
@@ -31,6 +32,22 @@ def rejected_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/rejected")
 
 
+def strict_ingest_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw lines only if every number in them parses.
+
+    Returns the refused lines with the field at fault. Short lines are among
+    them, but do not stop the load; the typed events are then in `events`
+    below the output folder.
+    """
+    lines = Catalog(spark, data_dir).log_lines()
+    out = out_dir or run_dir(spark, "strict-ingest")
+    L.refused_log_lines(lines).write.mode("errorifexists").parquet(f"{out}/refused")
+    refused = spark.read.parquet(f"{out}/refused")
+    if refused.where(F.col("column_name").isNotNull()).isEmpty():
+        write_parquet_log(L.parse_log_strict(lines), f"{out}/events")
+    return refused
+
+
 def region_kpis_from_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines parsed and reported as the regional measures, in one plan."""
     return R.region_kpis(L.ingest_log_lines(Catalog(spark, data_dir).log_lines()))

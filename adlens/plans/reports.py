@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
 from adlens.operators import reports as R
-from adlens.operators.dictionaries import fill_app_name
-from adlens.operators.geo import with_business_area
 from adlens.operators.ranking import top_k
 from adlens.plans.catalog import Catalog
 
@@ -62,17 +60,17 @@ def kpis_by_device_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpis_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures per app name, empty names filled from the dictionary."""
     cat = Catalog(spark, data_dir)
-    return R.kpi_report(fill_app_name(cat.events(), cat.apps()), ["appname"])
+    return R.kpis_by_app(cat.events(), cat.apps())
 
 
 def kpis_by_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
-    return R.kpi_report(with_business_area(cat.events(), cat.areas()), ["business"])
+    return R.kpis_by_business_area(cat.events(), cat.areas())
 
 
 def top_apps_by_requests(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     cat = Catalog(spark, data_dir)
-    per_app = R.kpi_report(fill_app_name(cat.events(), cat.apps()), ["appname"], measures=["ysqq"])
+    per_app = R.kpis_by_app(cat.events(), cat.apps(), measures=["ysqq"])
     return top_k(per_app, [F.desc("ysqq"), F.asc("appname")], n)
 
 

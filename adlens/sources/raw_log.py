@@ -106,36 +106,58 @@ def ingest_log_lines(lines: DataFrame, line_col: str = "line", carry: list[str]
     return parse_log(split_log_lines(lines, line_col), carry=carry, all_columns=all_columns)
 
 
+# The strict loader keeps screen sizes as text and takes only whole rates and prices.
+STRICT_KINDS = {"pw": STRING, "ph": STRING, "rate": INT, "cnywinprice": INT}
+
+
+def _without_trailing_commas(line: Column) -> Column:
+    return F.rtrim(line, F.lit(","))
+
+
 def parse_log_strict(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The strict loader: trailing empty fields are dropped before the width
     test, and a bad number fails the job instead of becoming 0.
 
-    `pw` and `ph` stay text, and `rate` and `cnywinprice` must be integers,
-    as in the loader this mirrors. Spark only evaluates the columns a query
-    uses, so only a full write checks every field.
+    `refused_log_lines` tells beforehand which lines would fail. Spark only
+    evaluates the columns a query uses, so only a full write checks every field.
     """
-    fields = F.split(F.regexp_replace(F.col(line_col), ",+$", ""), ",", -1)
+    fields = _fields(_without_trailing_commas(F.col(line_col)))
     split = lines.select(fields.alias("fields")).where(F.size("fields") >= N_FIELDS)
-    arr = F.col("fields")
     cols = []
-    for i, (name, kind) in enumerate(LOG_FIELDS):
-        f = F.get(arr, i)
-        if name in ("pw", "ph"):
-            cols.append(f.alias(name))
-            continue
-        if name in ("rate", "cnywinprice"):
-            kind, as_double = INT, True
-        else:
-            as_double = False
-        if kind == STRING:
-            cols.append(f.alias(name))
-            continue
-        value = int_or_null(f) if kind == INT else double_or_null(f)
-        checked = F.coalesce(value, F.raise_error(F.concat(F.lit(f"bad number in {name}: "), f)))
-        cols.append((checked.cast("double") if as_double else checked).alias(name))
+    for i, (name, stored_kind) in enumerate(LOG_FIELDS):
+        field, kind = F.get("fields", F.lit(i)), STRICT_KINDS.get(name, stored_kind)
+        if kind != STRING:
+            value = int_or_null(field) if kind == INT else double_or_null(field)
+            field = F.coalesce(value, F.raise_error(F.concat(F.lit(f"bad number in {name}: "), field)))
+            if stored_kind == DOUBLE:
+                field = field.cast("double")
+        cols.append(field.alias(name))
     return split.select(*cols)
 
 
+def refused_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Lines that the strict loader does not take, with the first field at fault.
+
+    Adds `n_fields`, without trailing empty fields, and `column_name` and `value`
+    of the first number that does not parse; both are NULL for short lines.
+    """
+    keep = [c for c in lines.columns if c != line_col]
+    line, text = F.col(line_col), _without_trailing_commas(F.col(line_col))
+    width = F.when(line == "", 1).when(text == "", 0).otherwise(_width(text))
+    split = lines.select(*keep, width.alias("n_fields"), F.when(width >= N_FIELDS, _fields(text)).alias("_fields"))
+
+    def broken(kind: str, is_valid) -> Column:
+        numbers = [F.struct(F.lit(i).alias("at"), F.lit(name).alias("name"), F.get("_fields", F.lit(i)).alias("value"))
+                   for i, (name, stored_kind) in enumerate(LOG_FIELDS) if STRICT_KINDS.get(name, stored_kind) == kind]
+        return F.filter(F.array(*numbers), lambda x: ~is_valid(x["value"]))
+
+    first = F.when(F.col("_fields").isNotNull(),
+                   F.array_min(F.concat(broken(INT, int_is_valid), broken(DOUBLE, double_is_valid))))
+    return (split.select(*keep, "n_fields", first.alias("_first"))
+            .where((F.col("n_fields") < N_FIELDS) | F.col("_first").isNotNull())
+            .select(*keep, "n_fields", F.col("_first.name").alias("column_name"), F.col("_first.value").alias("value")))
+
+
 def bad_number_flag(fields_col: str = "fields") -> Column:
     """True when any INT or DOUBLE field of a split line breaks the parse rules."""
     arr = F.col(fields_col)

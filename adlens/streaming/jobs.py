@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.measures import measure_aggregates
-from adlens.operators.reports import app_request_funnel
+from adlens.operators.dictionaries import fill_app_name, filter_has_app
 from adlens.operators.profiles import user_tag_rows
+from adlens.operators.reports import kpi_report
 from adlens.plans.catalog import Catalog
 from adlens.schema import LOG_SCHEMA
 from adlens.session import output_dir
@@ -143,7 +144,9 @@ def streaming_app_funnel(spark: SparkSession, data_dir: str, out_dir: str | None
     """Request funnel per app name (legacy first-match rules) from raw lines read as a stream."""
     root = out_dir or output_dir(spark, "streaming_app_funnel")
     lines = read_stream(spark, table_path(data_dir, "log_lines"), LOG_LINES_SCHEMA, max_files_per_trigger)
-    aggregated = app_request_funnel(L.ingest_log_lines(lines), Catalog(spark, data_dir).apps(), "first_match")
+    named = fill_app_name(filter_has_app(L.ingest_log_lines(lines)), Catalog(spark, data_dir).apps())
+    # A stream keeps one running aggregation, so names are looked up before it.
+    aggregated = kpi_report(named, ["appname"], "first_match", ["ysqq", "yxqq", "ggqq"])
     run_update_stream(aggregated, root, ["appname"], compact_every=compact_every)
     return current_rows(spark, root, ["appname"])
 

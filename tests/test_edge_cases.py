@@ -151,7 +151,7 @@ def test_device_tags_exact_matching(spark):
 def test_keyword_tags_length_in_utf16_units_and_stop_words(spark):
     # Made-up keyword list: short, repeated, long and astral-plane words.
     kw = "ab|abc|abc|abcdefgh|abcdefghi|a😀|stop"
-    got = _tags(spark, T.keyword_tags(["stop"]), {"keywords": kw}, {"keywords": None})
+    got = _tags(spark, T.keyword_tags(F.array(F.lit("Kstop"))), {"keywords": kw}, {"keywords": None})
     assert got == [["Kabc", "Kabcdefgh", "Ka😀"], []]
 
 

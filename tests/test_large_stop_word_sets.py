@@ -1,32 +1,27 @@
-"""Stop-word sets too large to inline go through joins and give the same results."""
+"""Stop words are removed alike however many there are."""
 
-import pytest
+from collections import Counter
 
-from adlens.operators import tagging
-from adlens.plans import tags, users
+import brute
+from adlens.operators.keywords import keyword_token_counts
+from adlens.operators.tagging import tag_keywords
 
 
-@pytest.fixture
-def join_paths(monkeypatch):
-    monkeypatch.setattr(tagging, "MAX_LITERAL_STOP_WORDS", 3)
+def test_many_stop_words(spark):
+    stops = {f"word{i}" for i in range(0, 20_000, 2)}
+    rows = [f"word{i}|word{i + 1}|word{i}|ab|{'x' * (i % 12)}" for i in range(200)] + [None, ""]
+    log = spark.createDataFrame([(r,) for r in rows], "keywords string")
+    words = spark.createDataFrame([(w,) for w in stops], "word string")
+    got = Counter(tuple(r["tags"]) for r in tag_keywords(log, words).collect())
+    assert got == Counter(tuple(brute.keyword_tags(r, stops)) for r in rows)
+    pieces = [[w for w in r.split("|") if w not in stops] for r in rows if r is not None]
+    occurrences, events = Counter(w for p in pieces for w in p), Counter(w for p in pieces for w in set(p))
+    assert {tuple(r) for r in keyword_token_counts(log, words).collect()} == {(w, n, events[w]) for w, n in occurrences.items()}
 
 
-def _tag_rows(df):
-    return sorted((r["sessionid"], tuple(r["tags"])) for r in df.collect())
-
-
-def test_keyword_tags_by_join(spark, sf_dir, join_paths):
-    with_join = _tag_rows(tags.keyword_tags(spark, sf_dir))
-    tagging.MAX_LITERAL_STOP_WORDS = 10_000
-    inline = _tag_rows(tags.keyword_tags(spark, sf_dir))
-    assert with_join == inline
-
-
-def test_token_counts_and_profiles_by_join(spark, sf_dir, join_paths):
-    tokens = sorted(tuple(r) for r in tags.keyword_token_counts(spark, sf_dir).collect())
-    profiles = sorted(tuple(r) for r in users.user_profiles_nested(spark, sf_dir).select(
-        "user_key", "tags").collect())
-    tagging.MAX_LITERAL_STOP_WORDS = 10_000
-    assert tokens == sorted(tuple(r) for r in tags.keyword_token_counts(spark, sf_dir).collect())
-    assert profiles == sorted(tuple(r) for r in users.user_profiles_nested(spark, sf_dir).select(
-        "user_key", "tags").collect())
+def test_no_stop_words(spark):
+    log = spark.createDataFrame([("abc|abc|abcd",)], "keywords string")
+    none = spark.createDataFrame([], "word string")
+    for words in (None, none):
+        assert tag_keywords(log, words).first()["tags"] == ["Kabc", "Kabcd"]
+        assert sorted(map(tuple, keyword_token_counts(log, words).collect())) == [("abc", 2, 1), ("abcd", 1, 1)]
