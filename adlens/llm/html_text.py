@@ -1,10 +1,11 @@
 """Main text of web pages, by a consensus of each host's pages.
 
 Every page nominates the element that holds its article. Pages of a site
-share a template, so the nominations of a host are added up by the path of
-tags and classes that leads to the element, with numbers left out. The path
-with the most text behind it wins, and every page of the host is read again
-from there; a page without such an element keeps its own nomination.
+share a few templates, so the nominations of a host are added up by the path of
+tags and classes that leads to the element, with numbers left out. Of the paths
+that hold most of a page's text, the one with the most text behind it on the
+host wins, and the page is read from there; a page without such a path keeps
+its own nomination.
 """
 
 from __future__ import annotations
@@ -140,6 +141,13 @@ class Page:
             best = inner[0]
         return best
 
+    def options(self) -> list[str]:
+        """The paths whose elements hold more than half of the page's text, but for side elements."""
+        held: dict[str, int] = {}
+        for path, size in zip(self.path, self.size):
+            held[path] = held.get(path, 0) + size
+        return sorted(path for path, size in held.items() if 2 * size > self.size[0])
+
     def text(self, path: str | None) -> str:
         """The blocks below the elements at `path`, or below the page's own choice if it has none."""
         roots = {i for i, p in enumerate(self.path) if p == path and self.size[i]} or {self.article()}
@@ -149,20 +157,32 @@ class Page:
         return "\n".join(text for i, text in self.blocks if inside[i] and not self.side[i])
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """(host, article_path): the path with the most text behind it on each host."""
+def voted_paths(pages: DataFrame) -> DataFrame:
+    """(host, page, article_path) of the pages whose host prefers another path than their own nomination.
+
+    `pages` holds host, page (a hash of the source) and html. Pages of one
+    template have the same nomination and options, so the votes are compared
+    once per template, not once per page.
+    """
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Page(source or "") for source in batch.column(1).to_pylist()]
+            found = [Page(source or "") for source in batch.column(2).to_pylist()]
             chosen = [page.article() for page in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([p.path[i] for p, i in zip(found, chosen)], pa.string()),
-                 pa.array([p.size[i] for p, i in zip(found, chosen)], pa.int64())], names=["host", "path", "size"])
-
-    votes = (pages.select("host", "html").mapInArrow(nominate, "host string, path string, size long")
-             .groupBy("host", "path").agg(F.sum("size").alias("size")))
+                [batch.column(0), batch.column(1), pa.array([p.path[i] for p, i in zip(found, chosen)], pa.string()),
+                 pa.array([p.size[i] for p, i in zip(found, chosen)], pa.int64()),
+                 pa.array([p.options() for p in found], pa.list_(pa.string()))], names=["host", "page", "path", "size", "options"])
+
+    nominated = stored(pages.select("host", "page", "html").mapInArrow(
+        nominate, "host string, page long, path string, size long, options array<string>"), "nominations")
+    template = ["host", "path", "options"]
+    templates = stored(nominated.groupBy(*template).agg(F.sum("size").alias("size")), "templates")
+    votes = templates.groupBy("host", F.col("path").alias("option")).agg(F.sum("size").alias("votes"))
     # The most text wins; of equals the greatest path.
-    return votes.groupBy("host").agg(F.max(F.struct("size", "path"))["path"].alias("article_path"))
+    preferred = (templates.select(*template, F.explode("options").alias("option")).join(votes, ["host", "option"])
+                 .groupBy(*template).agg(F.max(F.struct("votes", "option"))["option"].alias("article_path"))
+                 .where(F.col("article_path") != F.col("path")))
+    return nominated.join(preferred, template).select("host", "page", "article_path").distinct()
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
@@ -175,9 +195,10 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url")
     are read alike. An existing `text` column is replaced.
     """
     kept = [c for c in pages.columns if c != "text"]
-    sources = pages.select(F.struct(*kept).alias("row"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    winners = stored(host_paths(sources), "host-paths")
-    placed = sources.join(winners, "host", "left").select("row", "html", "article_path")
+    sources = pages.select(F.struct(*kept).alias("row"), url_host(F.col(url_col)).alias("host"),
+                           F.xxhash64(html_col).alias("page"), F.col(html_col).alias("html"))
+    voted = stored(voted_paths(sources), "voted-paths")
+    placed = sources.join(voted, ["host", "page"], "left").select("row", "html", "article_path")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -103,3 +103,12 @@ def test_main_text_of_pages(spark):
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(frame).collect()}
     assert got == {**{i: expected for i in range(6)}, 10: "", 11: "", 12: "plain", 13: ""}
     assert html_text.extract_text(frame.where("page_id < 0")).count() == 0
+
+
+def test_pages_of_a_rarer_template_keep_their_article(spark):
+    prose = "A sentence of the article that goes on for a while. " * 5
+    common = f"<body><div class=text><p>{prose}</p></div></body>"
+    rare = f"<body><div class=text>Teaser</div><main><p>{prose}</p></main></body>"
+    rows = [(i, "http://two.example.com/", common) for i in range(5)] + [(9, "http://two.example.com/", rare)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict.fromkeys([*range(5), 9], prose.strip())
