@@ -26,7 +26,7 @@ TOKEN = re.compile(
     |<(script|style|noscript|template|svg|iframe|textarea|title|select|button|object|math)\b[^>]*+>.*?(?:</\1\s*+>|\Z)
     |<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)
     |</?[a-z][^>]*+(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 BLOCK_TAGS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
@@ -36,22 +36,37 @@ CONTAINERS = set("article body center div main section table tbody td tr html".s
 # Opening one of these ends an open element of the same set, up to the element that may hold both.
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dd": ({"dd", "dt"}, {"dl"}), "dt": ({"dd", "dt"}, {"dl"}),
              "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
-# Never part of an article, by tag and by words of a class, ID or role.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Never part of an article, by tag and by class, ID or role: a name counts if it consists of side words and,
+# beside them, words of layout, so "cookie-notice" and "site-footer" count, but not "related-work".
 SIDE_TAGS = {"nav", "menu", "footer", "aside", "form", "dialog"}
 SIDE_WORDS = set("""ad ads adsense advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation newsletter notice notices popup
     promo promoted promotion related reply replies search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar widget""".split())
+LAYOUT_WORDS = set("""area articles bar block bottom box button buttons column container content form global inner item items
+    left links list main page posts primary right secondary section site thread top wrap wrapper""".split())
 HEADER_WORDS = {"header", "masthead", "topbar"}
 # An element takes over from its parent if it holds this share of the parent's text.
 SHARE = 0.6
 
 
+def side_name(names: list[str], words: set[str]) -> str:
+    """The first of the names that consists of `words` and words of layout; empty if none does."""
+    for name in names:
+        parts = {w for w in re.split(r"[^a-z]+", name) if w}
+        if parts & words and parts <= words | LAYOUT_WORDS:
+            return name
+    return ""
+
+
 class Page:
     """The block elements of a page and the text blocks directly inside them."""
 
     def __init__(self, source: str):
         self.parent, self.tag, self.path, self.side = [-1], ["html"], ["html"], [False]
+        # The class, ID or role that marks an element as standing beside the article.
+        self.mark = [""]
         self.blocks: list[tuple[int, str]] = []
         self._read(source)
         self._judge()
@@ -96,16 +111,19 @@ class Page:
         flush()
 
     def _open(self, tag: str, attributes: str, stack: list[int]) -> None:
-        named = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} \
-            if attributes else set()
         classes = CLASS.search(attributes) if attributes else None
         step = tag + ("." + re.sub(r"\d+", "", ".".join((classes[1] or classes[2] or classes[3] or "").split())) if classes else "")
         inside = any(self.tag[i] in ("article", "main") for i in stack)
-        side = tag in SIDE_TAGS or not inside and (tag == "header" or bool(named & HEADER_WORDS)) or bool(named & SIDE_WORDS)
+        # IDs of headings, and of sections inside the article, are made from their titles.
+        titled = tag in HEADINGS or inside and tag == "section"
+        names = [name for m in NAMED.finditer(attributes) if not (titled and m[1].lower() == "id")
+                 for name in (m[2] or m[3] or m[4] or "").lower().split()] if attributes else []
+        wrapper = tag in ("body", "article", "main")
+        self.mark.append("" if wrapper else side_name(names, SIDE_WORDS if inside else SIDE_WORDS | HEADER_WORDS))
         self.parent.append(stack[-1])
         self.tag.append(tag)
         self.path.append(f"{self.path[stack[-1]]}/{step}")
-        self.side.append(side and tag not in ("body", "article", "main"))
+        self.side.append(tag in SIDE_TAGS or not inside and tag == "header")
         stack.append(len(self.tag) - 1)
 
     def _judge(self) -> None:
@@ -121,12 +139,45 @@ class Page:
             # A wrapper around the article is no side element, whatever it is called; nor is a form around the page.
             own = self.side[i] and not holds[i] and not (self.tag[i] == "form" and size[i] > SHARE * size[0])
             self.side[i] = own or self.side[self.parent[i]]
+            self.mark[i] = "" if holds[i] else self.mark[i]
+        self._hide_marked()
         self.size = [0] * n
         for i, text in self.blocks:
             self.size[i] += 0 if self.side[i] else len(text)
         for i in range(n - 1, 0, -1):
             self.size[self.parent[i]] += self.size[i]
 
+    def _hide_marked(self) -> None:
+        """Make marked elements side elements, but for marks that would take most of the article.
+
+        The article is sought in the article elements, else in main, else in
+        the whole page. While marks hide more than half of the text there,
+        the one that hides the most is taken for a part of the layout.
+        """
+        n = len(self.tag)
+        if not any(self.mark):
+            return
+        for scope in ("article", "main", "html"):
+            within = [scope == "html"] * n
+            for i in range(1, n):
+                within[i] = within[i] or self.tag[i] == scope or within[self.parent[i]]
+            texts = [(i, len(text)) for i, text in self.blocks if within[i] and not self.side[i]]
+            if texts:
+                break
+        total, ignored = sum(size for _, size in texts), set()
+        while True:
+            hidden_by = [""] * n
+            for i in range(1, n):
+                hidden_by[i] = hidden_by[self.parent[i]] or ("" if self.mark[i] in ignored else self.mark[i])
+            hidden: dict[str, int] = {}
+            for i, size in texts:
+                if hidden_by[i]:
+                    hidden[hidden_by[i]] = hidden.get(hidden_by[i], 0) + size
+            if 2 * sum(hidden.values()) <= total:
+                break
+            ignored.add(max(hidden, key=lambda name: (hidden[name], name)))
+        self.side = [side or bool(name) for side, name in zip(self.side, hidden_by)]
+
     def article(self) -> int:
         """The element that holds most of the page's text, but for side elements."""
         children: dict[int, list[int]] = {}

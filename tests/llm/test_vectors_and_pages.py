@@ -112,3 +112,17 @@ def test_pages_of_a_rarer_template_keep_their_article(spark):
     rows = [(i, "http://two.example.com/", common) for i in range(5)] + [(9, "http://two.example.com/", rare)]
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == dict.fromkeys([*range(5), 9], prose.strip())
+
+
+def own_text(source: str) -> str:
+    return html_text.Page(source).text(None)
+
+
+def test_side_names_take_no_part_of_the_article():
+    prose = "A sentence of the article that goes on for a while. " * 5
+    sections = f"<section id='related-work'><h2 id=search>Search</h2><p>{prose}</p></section><section id=comments><p>On comments</p></section>"
+    assert own_text(f"<article><p>{prose}</p>{sections}</article>").split("\n") == [prose.strip(), "Search", prose.strip(), "On comments"]
+    assert own_text(f"<body><div class='elementor-widget'><p>{prose}</p></div></body>") == prose.strip()
+    widgets = f"<div class=widget><p>{prose}</p></div>" * 3
+    assert own_text(f"<body><div class='site-footer'>End</div><div>{widgets}</div></body>") == "\n".join([prose.strip()] * 3)
+    assert own_text(f"<main><div class=widget><p>{prose}</p></div></main>") == prose.strip()
