@@ -47,8 +47,11 @@ SIDE_WORDS = set("""ad ads adsense advert advertisement banner breadcrumb breadc
 LAYOUT_WORDS = set("""area articles bar block bottom box button buttons column container content form global inner item items
     left links list main page posts primary right secondary section site thread top wrap wrapper""".split())
 HEADER_WORDS = {"header", "masthead", "topbar"}
-# An element takes over from its parent if it holds this share of the parent's text.
+# An element takes over from its parent if it holds this share of the parent's text, and all of its prose.
 SHARE = 0.6
+# Text in these is prose, and so is any other block of so many words.
+PROSE_TAGS = {"h1", "p", "blockquote", "pre"}
+PROSE_WORDS = 8
 
 
 def side_name(names: list[str], words: set[str]) -> str:
@@ -141,11 +144,14 @@ class Page:
             self.side[i] = own or self.side[self.parent[i]]
             self.mark[i] = "" if holds[i] else self.mark[i]
         self._hide_marked()
-        self.size = [0] * n
+        self.size, self.prose = [0] * n, [0] * n
         for i, text in self.blocks:
-            self.size[i] += 0 if self.side[i] else len(text)
+            if not self.side[i]:
+                self.size[i] += len(text)
+                self.prose[i] += self.tag[i] in PROSE_TAGS or text.count(" ") >= PROSE_WORDS - 1
         for i in range(n - 1, 0, -1):
             self.size[self.parent[i]] += self.size[i]
+            self.prose[self.parent[i]] += self.prose[i]
 
     def _hide_marked(self) -> None:
         """Make marked elements side elements, but for marks that would take most of the article.
@@ -179,14 +185,15 @@ class Page:
         self.side = [side or bool(name) for side, name in zip(self.side, hidden_by)]
 
     def article(self) -> int:
-        """The element that holds most of the page's text, but for side elements."""
+        """The innermost element that holds the page's prose and most of its text, but for side elements."""
         children: dict[int, list[int]] = {}
         for i in range(1, len(self.tag)):
             children.setdefault(self.parent[i], []).append(i)
         best = 0
         while self.tag[best] not in ("article", "main"):
-            inner = [i for i in children.get(best, []) if self.tag[i] in CONTAINERS and self.size[i] >= SHARE * max(1, self.size[best])]
-            title = any(self.tag[i] == "h1" and not self.side[i] for i in children.get(best, []))
+            inner = [i for i in children.get(best, []) if self.tag[i] in CONTAINERS and self.size[i] >= SHARE * max(1, self.size[best])
+                     and (self.tag[i] in ("article", "main") or self.prose[i] == self.prose[best])]
+            title = any(self.tag[i] in HEADINGS and not self.side[i] for i in children.get(best, []))
             if not inner or title:
                 break
             best = inner[0]

@@ -126,3 +126,11 @@ def test_side_names_take_no_part_of_the_article():
     widgets = f"<div class=widget><p>{prose}</p></div>" * 3
     assert own_text(f"<body><div class='site-footer'>End</div><div>{widgets}</div></body>") == "\n".join([prose.strip()] * 3)
     assert own_text(f"<main><div class=widget><p>{prose}</p></div></main>") == prose.strip()
+
+
+def test_text_beside_the_largest_element_is_kept():
+    prose = "A sentence of the article that goes on for a while. "
+    lead, story = (prose * 3).strip(), (prose * 7).strip()
+    assert own_text(f"<body><div class=lead>{lead}</div><div class=story>{story}</div></body>") == f"{lead}\n{story}"
+    assert own_text(f"<body><div><h1>Title</h1></div><div><p>{story}</p></div></body>") == f"Title\n{story}"
+    assert own_text(f"<body><div>Home</div><div><div><p>{lead}</p></div><div><p>{story}</p></div></div></body>") == f"{lead}\n{story}"
