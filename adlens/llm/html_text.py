@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from adlens.llm.common import stored
 from adlens.llm.url_filter import url_host
 
+# Scripts and styles run to the end of the page if they are not closed. The other elements without article text are
+# skipped only from an opening tag to its own closing tag, with one level of the same element inside.
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|svg|iframe|textarea|title|select|button|object|math)\b[^>]*+>.*?(?:</\1\s*+>|\Z)
+    |<(script|style)\b[^>]*+>.*?(?:</\1\s*+>|\Z)
+    |<(noscript|template|svg|iframe|textarea|title|select|button|object)\b(?![^>]*/>)[^>]*+>
+        [^<]*+(?:(?:<(?!/?\2\b)|<\2\b[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*+>)[^<]*+)*+</\2\s*+>
     |<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)
     |</?[a-z][^>]*+(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -86,13 +90,13 @@ class Page:
         for token in TOKEN.finditer(source):
             buffer.append(source[at:token.start()])
             at = token.end()
-            tag = (token[3] or "").lower()
+            tag = (token[4] or "").lower()
             if tag == "br":
                 buffer.append(" ")
             if tag not in BLOCK_TAGS:
                 continue
             flush()
-            if token[2]:
+            if token[3]:
                 for depth in range(len(stack) - 1, 0, -1):
                     if self.tag[stack[depth]] == tag:
                         del stack[depth:]
@@ -109,7 +113,7 @@ class Page:
                     break
             if tag in ("html", "hr"):
                 continue
-            self._open(tag, token[4] or "", stack)
+            self._open(tag, token[5] or "", stack)
         buffer.append(source[at:])
         flush()
 

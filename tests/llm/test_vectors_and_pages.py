@@ -134,3 +134,12 @@ def test_text_beside_the_largest_element_is_kept():
     assert own_text(f"<body><div class=lead>{lead}</div><div class=story>{story}</div></body>") == f"{lead}\n{story}"
     assert own_text(f"<body><div><h1>Title</h1></div><div><p>{story}</p></div></body>") == f"Title\n{story}"
     assert own_text(f"<body><div>Home</div><div><div><p>{lead}</p></div><div><p>{story}</p></div></div></body>") == f"{lead}\n{story}"
+
+
+@pytest.mark.parametrize("skipped", ["<svg viewBox='0 0 1 1' />", "<svg><svg><text>a</text></svg><text>b</text></svg>", "<button>",
+                                     "<button><b>Buy</b></button>", "<svg>", "<iframe src='x'/>", "<select><option>a</select>"])
+def test_skipped_elements_end_at_their_own_closing_tag(skipped):
+    page = f"<article><p>First {skipped}part.</p><p>Where <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p>{{}}<p>Last.</p></article>"
+    for later in ("", "<svg><text>c</text></svg><button>d</button>"):
+        assert own_text(page.format(later)) == "First part.\nWhere x=1.\nLast."
+    assert own_text("<p>Text<script>let a = 1 <p>no") == "Text"
