@@ -47,14 +47,16 @@ def text_fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """(doc_id, fingerprint) of every row; the fingerprint is a signed 64-bit number."""
+    """(doc_id, content, fingerprint) of every row: a hash of the text, and its SimHash as a signed 64-bit number."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([text_fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"])
+            prints = np.array([text_fingerprint(t.as_py(), shingle) for t in batch.column(2)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))],
+                                             names=["doc_id", "content", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(digest, "doc_id long, fingerprint long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("content"),
+                       F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(digest, "doc_id long, content long, fingerprint long")
 
 
 def ball_masks(segments: int, distance: int) -> list[tuple[int, int, int, int]]:
@@ -101,6 +103,17 @@ def fingerprint_links(fingerprints: DataFrame, distance: int, segments: int = 3)
     return matched_buckets(rows[0], rows[1], compare, spanning_links("fingerprint"), "src long, dst long").distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int, text_col: str, id_col: str) -> DataFrame:
+    """(fingerprint, doc_id, content, component, component_id) for every row of `docs`."""
+    prints = stored(with_fingerprints(docs, shingle, text_col, id_col), "simhash")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
+    named = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    by_print = stored(named.join(names, "component").select("fingerprint", "component", "component_id"), "simhash-groups")
+    return prints.join(by_print, "fingerprint")
+
+
 def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, text_col: str = "text",
                    id_col: str = "doc_id") -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of `docs`.
@@ -110,17 +123,19 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, text_co
     fingerprint 0 and are linked like any other; repeated rows share a component;
     NULL IDs never name one, unless a component has no other.
     """
-    prints = stored(with_fingerprints(docs, shingle, text_col, id_col), "simhash")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
-    named = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = stored(named.join(names, "component").select("fingerprint", "component_id"), "simhash-groups")
-    return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle, distance, text_col, id_col).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """`docs` with one row left of each group: the one whose ID names it."""
-    groups = simhash_groups(docs, shingle, distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """`docs` with one row left of each group: the one with the smallest ID.
+
+    Rows without an ID stand last, and of rows with equal IDs the one with the
+    smallest hash of its text stays, so documents that share an ID or have none
+    are only dropped as near copies.
+    """
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "content")
+    first = (_grouped(docs, shingle, distance, "text", "doc_id").groupBy("component").agg(F.min(place).alias("first"))
+             .select(F.col("first.doc_id").alias("first_id"), F.col("first.content").alias("first_content")))
+    texts = docs.withColumn("_content", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("_content") == F.col("first_content"))
+    return texts.join(first, same, "left_semi").dropDuplicates(["doc_id", "_content"]).drop("_content")
