@@ -2,7 +2,8 @@
 
 A text is a row of units, bytes or words. A unit goes when it is covered by a
 window of so many units that also starts earlier: in a document with a smaller
-ID, or earlier in the same document.
+ID, or earlier in the same document. Different texts with one ID are documents of
+their own, in the order of a hash of the text.
 
 Of each window the unit group with the smallest hash is its anchor. Equal
 windows have equal anchors, so only windows whose anchor occurs elsewhere can
@@ -32,9 +33,11 @@ PART_BITS = 20
 SHARD_BYTES = 4 << 20
 NO_ID = -(1 << 63)
 
+# A document: its ID and the hash of its text.
+Document = tuple[int, int]
 # A region of a shard: document, first window, number of windows, text.
-Region = tuple[int, int, int, bytes]
-Span = tuple[int, int, int]
+Region = tuple[Document, int, int, bytes]
+Span = tuple[Document, int, int]
 
 
 def select_anchors(units: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,72 +143,70 @@ def word_units(window: int = 20) -> Units:
 
 
 def repeated_regions(texts: DataFrame, units: Units) -> DataFrame:
-    """(doc, start, count, anchor) of regions whose anchor occurs more than once.
+    """(doc, content, start, count, anchor) of regions whose anchor occurs more than once.
 
     An anchor that repeats within a batch of texts needs no comparison with others.
     It is sent only once from there, so a frequent anchor never gathers its regions in one task.
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, found = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            places, found = [], []
+            for place, text in enumerate(batch.column("text")):
                 starts, counts, hashes = select_anchors(units.hashes(units.split(text.as_py())), units.window, units.group)
-                docs.append(np.full(len(starts), doc, dtype=np.int64))
+                places.append(np.full(len(starts), place, dtype=np.int64))
                 found.append((starts, counts, hashes))
             starts, counts, hashes = (np.concatenate(x).astype(np.int64) for x in zip(*found))
-            doc = np.concatenate(docs)
+            doc, content = (batch.column(c).to_numpy(zero_copy_only=False)[np.concatenate(places)] for c in ("doc", "content"))
             distinct, at, n = np.unique(hashes, return_inverse=True, return_counts=True)
             known = n[at] > 1
             sign = distinct[n > 1]
             none = np.zeros(len(sign), dtype=np.int64)
             # Regions known to repeat are dealt evenly; `count` 0 marks the one sign of their anchor.
-            key = np.where(known, hashes ^ (doc * 0x9E3779B1 + starts), hashes)
+            key = np.where(known, hashes ^ ((doc + content) * 0x9E3779B1 + starts), hashes)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in ((key, sign), (doc, none), (starts, none), (counts, none), (hashes, sign))]
+                [pa.array(np.concatenate(x)) for x in ((key, sign), (doc, none), (content, none), (starts, none), (counts, none), (hashes, sign))]
                 + [pa.array(np.concatenate([known, none.astype(bool)]))],
-                names=["key", "doc", "start", "count", "anchor", "known"])
+                names=["key", "doc", "content", "start", "count", "anchor", "known"])
 
-    rows = texts.mapInArrow(anchors, "key long, doc long, start long, count long, anchor long, known boolean")
+    rows = texts.mapInArrow(anchors, "key long, doc long, content long, start long, count long, anchor long, known boolean")
     seen = F.count(F.lit(1)).over(Window.partitionBy("key"))
     return (rows.withColumn("seen", seen).where((F.col("count") > 0) & (F.col("known") | (F.col("seen") > 1)))
-            .select("doc", "start", "count", "anchor"))
+            .select("doc", "content", "start", "count", "anchor"))
 
 
 def _span_batch(spans: list[Span]) -> pa.RecordBatch:
-    columns = np.array(spans, dtype=np.int64).reshape(-1, 3).T
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "begin", "end"])
+    columns = np.array([(*doc, begin, end) for doc, begin, end in spans], dtype=np.int64).reshape(-1, 4).T
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "content", "begin", "end"])
 
 
 def repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
-    """(doc, begin, end) of units that occur earlier; spans may overlap."""
-    regions = stored(repeated_regions(texts, units).groupBy("doc").agg(
+    """(doc, content, begin, end) of units that occur earlier; spans may overlap."""
+    regions = stored(repeated_regions(texts, units).groupBy("doc", "content").agg(
         F.collect_list(F.struct("anchor", "start", "count")).alias("regions")), "regions")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The regions' texts. Of equal regions in a batch the earliest goes on, the others are repeats."""
         for batch in batches:
-            rows: dict[tuple[int, bytes], tuple[int, int, int]] = {}
-            repeats: dict[int, list[tuple[int, int]]] = {}
-            order = np.argsort(batch.column("doc").to_numpy(zero_copy_only=False), kind="stable")
-            for i in order.tolist():
-                doc, parts = batch.column("doc")[i].as_py(), units.split(batch.column("text")[i].as_py())
+            rows: dict[tuple[int, bytes], tuple[Document, int, int]] = {}
+            repeats: dict[Document, list[tuple[int, int]]] = {}
+            docs = list(zip(batch.column("doc").to_pylist(), batch.column("content").to_pylist()))
+            for i in sorted(range(len(docs)), key=docs.__getitem__):
+                doc, parts = docs[i], units.split(batch.column("text")[i].as_py())
                 found = batch.column("regions").slice(i, 1).flatten().flatten()
                 for anchor, start, count in sorted(zip(*(f.to_pylist() for f in found)), key=lambda r: r[1]):
                     end = start + count - 1 + units.window
-                    if end > len(parts):
-                        continue  # from another text with the same ID
                     first = rows.setdefault((anchor, units.join(parts[start:end])), (doc, start, count))
                     if first[:2] != (doc, start):
                         repeats.setdefault(doc, []).append((start, end))
-            table = [(a, *place, text) for (a, text), place in rows.items()]
-            table += [(xxhash.xxh32_intdigest(b"%d" % (doc + begin)), doc, begin, end, None)
+            table = [(a, *doc, start, count, text) for (a, text), (doc, start, count) in rows.items()]
+            table += [(xxhash.xxh32_intdigest(b"%d" % (sum(doc) + begin)), *doc, begin, end, None)
                       for doc, spans in repeats.items() for begin, end in merged_spans(spans)]
-            types = [pa.int64()] * 4 + [pa.binary()]
+            types = [pa.int64()] * 5 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*table), types)] if table else
-                                             [pa.array([], t) for t in types], names=["anchor", "doc", "start", "count", "text"])
+                                             [pa.array([], t) for t in types], names=["anchor", "doc", "content", "start", "count", "text"])
 
-    placed = (texts.join(regions, "doc").select("doc", "text", "regions")
-              .mapInArrow(cut, "anchor long, doc long, start long, count long, text binary"))
+    placed = (texts.join(regions, ["doc", "content"]).select("doc", "content", "text", "regions")
+              .mapInArrow(cut, "anchor long, doc long, content long, start long, count long, text binary"))
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans: list[Span] = []
@@ -214,8 +215,8 @@ def repeated_spans(texts: DataFrame, units: Units) -> DataFrame:
             spans.clear()
         yield _span_batch(spans)
 
-    return placed.repartition("anchor").sortWithinPartitions("anchor", "doc", "start").mapInArrow(
-        shard, "doc long, begin long, end long")
+    return placed.repartition("anchor").sortWithinPartitions("anchor", "doc", "content", "start").mapInArrow(
+        shard, "doc long, content long, begin long, end long")
 
 
 def _anchor_groups(batches: Iterator[pa.RecordBatch], spans: list[Span], window: int) -> Iterator[list[list[Region]]]:
@@ -225,10 +226,11 @@ def _anchor_groups(batches: Iterator[pa.RecordBatch], spans: list[Span], window:
     """
     groups: list[list[Region]] = []
     group: list[Region] = []
-    places: dict[bytes, tuple[int, int]] = {}
+    places: dict[bytes, tuple[Document, int]] = {}
     last, size = None, 0
     for batch in batches:
-        for anchor, doc, start, count, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for anchor, number, content, start, count, text in zip(*(c.to_pylist() for c in batch.columns)):
+            doc = number, content
             if text is None:
                 spans.append((doc, start, count))
                 continue
@@ -268,19 +270,20 @@ def remove_repeats(docs: DataFrame, units: Units, text_col: str = "text", id_col
     `kept` is the text left as bytes (cut bytes need not be valid UTF-8; kept words
     are joined by one space). Windows are judged on the input, not on what is left. A
     NULL text is empty, a NULL ID comes before all others. Repeated rows count as one
-    document and give equal results; rows that share an ID but not the text are cut
-    where either is.
+    document and give equal results; rows that share an ID, or have none, but differ in
+    their texts are different documents.
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
+                        F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("content"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    spans = stored(repeated_spans(texts, units).groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "spans")
+    spans = stored(repeated_spans(texts, units).groupBy("doc", "content").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 parts = units.split(text.as_py())
-                runs = merged_spans([(s["begin"], min(s["end"], len(parts))) for s in found or ()])
+                runs = merged_spans([(s["begin"], s["end"]) for s in found or ()])
                 keep = np.ones(len(parts), dtype=bool)
                 for begin, end in runs:
                     keep[begin:end] = False
@@ -290,6 +293,6 @@ def remove_repeats(docs: DataFrame, units: Units, text_col: str = "text", id_col
             types = [pa.int64()] * 4 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-    result = (texts.join(spans, "doc", "left").select("doc", "text", "spans")
+    result = (texts.join(spans, ["doc", "content"], "left").select("doc", "text", "spans")
               .mapInArrow(cut, "doc long, n_units long, n_removed long, n_spans long, kept binary"))
     return result.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_units", "n_removed", "n_spans", "kept")
