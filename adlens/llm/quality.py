@@ -26,7 +26,8 @@ MAX_LOST_SHARE = 0.5
 
 SYMBOLS = r"[#*$%&|<>]"
 
-# A line fails when it holds this many of a kind of mark.
+# A line fails when it holds this many of a kind of mark, and one for every WORDS_PER_MARK of its words at least.
+WORDS_PER_MARK = 10
 MARKS = [
     (r"[#*$%&<>]{2,}", 5),  # punctuation: words drowned in symbols
     (r"!!+", 5),  # punctuation: shouting
@@ -52,7 +53,8 @@ def line_fails(line: Column) -> Column:
     """True for a line that breaks a punctuation, navigation or boilerplate rule."""
     fails = (F.length(line) < NOTICE_CHARS) & _has_any(F.lower(line), NOTICES)
     for mark, most in MARKS:
-        fails = fails | (F.size(F.split(line, mark)) > most)
+        found = F.size(F.split(line, mark)) - 1
+        fails = fails | (found >= most) & (WORDS_PER_MARK * found >= F.size(words(line)))
     return fails
 
 
