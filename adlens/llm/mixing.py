@@ -74,10 +74,11 @@ def source_cuts(docs: DataFrame, weights: Sequence[float], share: float, max_epo
                   .withColumn("range", _range(F.col("key"))), "mix-sizes")
     ranges = stored(rows.groupBy("source", "range").agg(F.sum("size").alias("size")), "mix-ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_epochs)
-    budgets = stored(targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
-                                        .otherwise(0).cast("long"))
-                     .withColumn("rest", F.floor(F.col("target") + 0.5).cast("long") - F.col("epochs") * F.col("source_size")),
-                     "mix-budgets")
+    # Epochs and rest come from the same whole number of words, so the rest is always less than the source.
+    goal = F.floor(F.col("target") + 0.5).cast("long")
+    rest = F.when(F.col("source_size") > 0, goal % F.col("source_size")).otherwise(0)
+    epochs = F.when(F.col("source_size") > 0, F.round((goal - rest) / F.col("source_size"))).otherwise(0).cast("long")
+    budgets = stored(targets.withColumn("epochs", epochs).withColumn("rest", rest), "mix-budgets")
     before = F.coalesce(F.sum("size").over(
         Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     b, r = budgets.alias("b"), ranges.withColumn("before", before).alias("r")
