@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import html_text, mixing, packing, passages, quality, secrets, simhash, url_filter, vectors
+from adlens.llm import byte_pairs, html_text, mixing, packing, passages, quality, secrets, simhash, url_filter, vectors
 from adlens.sources.tables import read_table
 
 SITE_RULES = [url_filter.site_rule("org/", "allow"), url_filter.site_rule("example.org/es/", "block"),
@@ -91,3 +91,11 @@ def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> Data
     """How many words of each document occur earlier, and a hash of the rest."""
     cut = passages.remove_repeats(read_table(spark, data_dir, "documents"), passages.word_units(20))
     return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, with hashes of their IDs and of the text they decode to."""
+    encoded = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), tokenizer_path())
+    return byte_pairs.decode_texts(encoded, tokenizer_path()).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
