@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import byte_pairs, html_text, mixing, packing, passages, quality, secrets, simhash, url_filter, vectors
+from adlens.llm import byte_pairs, html_text, mixing, packing, passages, quality, secrets, simhash, url_filter, vector_codes, vectors
+from adlens.llm.common import stored
 from adlens.sources.tables import read_table
 
 SITE_RULES = [url_filter.site_rule("org/", "allow"), url_filter.site_rule("example.org/es/", "block"),
@@ -99,3 +100,12 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_pairs.decode_texts(encoded, tokenizer_path()).select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def vector_codes_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code in hexadecimal, its error, that of its label, and a hash of the codebooks."""
+    codes, books = vector_codes.encode_vectors(read_table(spark, data_dir, "embeddings"))
+    labels = stored(vector_codes.label_errors(codes).withColumnRenamed("label", "_label"), "label-errors")
+    return codes.join(labels, codes["label"].eqNullSafe(labels["_label"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebooks_hash(books)).alias("codebooks_sha256"))
