@@ -47,6 +47,20 @@ def upsert_dictionary(current: DataFrame, updates: DataFrame, key: str) -> DataF
     return tagged.groupBy(key).agg(latest).select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def dictionary_changes(current: DataFrame, updates: DataFrame, key: str, value: str) -> DataFrame:
+    """What an upsert of `updates`, one row per key, would change.
+
+    One row per key that is missing (`added`) or holds another value, compared
+    exactly (`changed`), with the old and the new value.
+    """
+    old = current.select(F.col(key).alias("_key"), F.col(value).alias("_old"), F.lit(True).alias("_known"))
+    joined = updates.join(old, updates[key] == old["_key"], "left")
+    changed = F.col("_known").isNull() | ~F.col(value).eqNullSafe(F.col("_old"))
+    return joined.where(changed).select(
+        key, F.when(F.col("_known"), "changed").otherwise("added").alias("change"),
+        F.col("_old").alias(f"old_{value}"), F.col(value).alias(f"new_{value}"))
+
+
 def with_dictionary_name(log: DataFrame, apps: DataFrame) -> DataFrame:
     """Adds `_dict_name` and `_dict_hit` from a left join on the exact `appid`."""
     dictionary = apps.select(

@@ -6,12 +6,16 @@ already changes nothing, so a ledger may be updated again after a failure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK = ["file_name", "block"]
 
 
+def empty_ledger(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "file_name STRING, block BIGINT, taken BINARY")
+
+
 def with_block(lines: DataFrame) -> DataFrame:
     """`lines` with the number of the ledger's block that each belongs to."""
     return lines.withColumn("block", F.bitmap_bucket_number("line_no"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators import profiles as PR
-from adlens.operators.line_ledger import BLOCK, lines_not_taken, merge_ledgers, taken_lines, with_block
+from adlens.operators.line_ledger import BLOCK, empty_ledger, lines_not_taken, merge_ledgers, taken_lines, with_block
 from adlens.session import checkpointed
 from adlens.sources import raw_log as L
 from adlens.sources.bucketed import BucketStore
@@ -20,8 +20,7 @@ PROFILES, COUNTED = "profiles", "counted_lines"
 
 def start_profiles(store: BucketStore, profiles: DataFrame) -> int:
     """The first version: given profiles, and no line counted."""
-    nothing = store.spark.createDataFrame([], "file_name STRING, block BIGINT, taken BINARY")
-    return store.commit({PROFILES: (profiles, ["user_key"], None), COUNTED: (nothing, BLOCK, None)})
+    return store.commit({PROFILES: (profiles, ["user_key"], None), COUNTED: (empty_ledger(store.spark), BLOCK, None)})
 
 
 def fold_lines(store: BucketStore, lines: DataFrame, apps: DataFrame, stop_words: DataFrame | None, areas: DataFrame) -> DataFrame:

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from adlens.functions.identity import user_key
 from adlens.operators import geo as G
+from adlens.operators.dictionaries import dictionary_changes, upsert_dictionary
 from adlens.plans.catalog import Catalog
-from adlens.session import output_dir
+from adlens.session import checkpointed, output_dir
+from adlens.sources.bucketed import BucketStore
 from adlens.sources.sinks import newest_version, write_new_version
 
+AREAS = "area_cells"
+
 
 def in_box_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.in_box_coordinates(Catalog(spark, data_dir).events())
@@ -40,6 +44,28 @@ def build_business_dictionary(spark: SparkSession, data_dir: str, table_root: st
     return spark.read.parquet(path)
 
 
+def area_dictionary_changes(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Upsert newly resolved business areas into the stored dictionary and report every change.
+
+    The dictionary is kept in buckets of cells: only buckets with a change are written, as
+    part of a new version, and earlier versions stay readable. Loads into one `store_root`
+    build on each other; the first starts from the data directory's own dictionary.
+    """
+    cat = Catalog(spark, data_dir)
+    store = BucketStore(spark, store_root or output_dir(spark, "area_store"))
+    if not store.versions():
+        store.commit({AREAS: (cat.areas(), ["geohash"], None)})
+    resolved = checkpointed(G.resolve_business_areas(cat.events(), cat.geo_replies()))
+    current = store.read(AREAS, buckets=store.buckets_of(resolved, "geohash"))
+    changes = checkpointed(dictionary_changes(current, resolved, "geohash", "business"))
+    touched = store.buckets_of(changes, "geohash")
+    if touched:
+        updates = changes.select("geohash", F.col("new_business").alias("business"))
+        merged = upsert_dictionary(store.read(AREAS, buckets=touched), updates, "geohash")
+        store.commit({AREAS: (merged, ["geohash"], touched)})
+    return changes
+
+
 def geohash_cell_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct users per in-box geohash cell."""
     events = Catalog(spark, data_dir).events()

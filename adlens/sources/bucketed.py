@@ -76,16 +76,16 @@ class BucketStore:
         folders = [f"{self.root}/{f}" for b, f in manifest.buckets[table].items() if buckets is None or int(b) in buckets]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def read_loads(self, table: str, version: int | None = None) -> DataFrame:
-        """All loads of a growing table; text of partition folders is read back unchanged, '' included."""
+    def read_loads(self, table: str, partitioned_by: str | None = None, version: int | None = None) -> DataFrame:
+        """All loads of a growing table, with '' restored where its partition column was empty."""
         manifest = self.manifest(version)
+        if not manifest.loads.get(table):
+            raise ValueError(f"{table} has no loads yet")
         schema = StructType.fromJson(json.loads(manifest.schemas[table]))
-        folders = [f"{self.root}/{table}/{f}" for f in manifest.loads[table]]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
+        folders = [f"{self.root}/{table}/{name}" for name in manifest.loads[table]]
+        # The schema is given, so that folder names are read as text and no file is opened for it.
         loads = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*folders)
-        parts = {p.split("=")[0] for p in manifest.loads[table][0].split("/")[1:]}
-        return loads.select(*[F.coalesce(c, F.lit("")).alias(c) if c in parts else F.col(c) for c in schema.names])
+        return loads.select(*[F.coalesce(c, F.lit("")).alias(c) if c == partitioned_by else F.col(c) for c in schema.names])
 
     def write_load(self, table: str, rows: DataFrame, partition_by: str | None = None) -> tuple[str, str]:
         """Write rows of a growing table; they belong to it once `commit` gets the result."""
