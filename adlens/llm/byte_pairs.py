@@ -10,43 +10,74 @@ task remembers the ones it has seen.
 from __future__ import annotations
 
 import json
+import operator
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 # Words and fragments remembered by a task, and the longest word worth remembering.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 100
 
 
+class Memory:
+    """Token IDs by text. When it is full, what has not been used since it last was is forgotten."""
+
+    def __init__(self):
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def get(self, text: str) -> bytes | None:
+        ids = self.recent.get(text)
+        if ids is None:
+            ids = self.older.get(text)
+            if ids is not None:
+                self.put(text, ids)
+        return ids
+
+    def put(self, text: str, ids: bytes) -> None:
+        if len(text) <= LONGEST_REMEMBERED:
+            if len(self.recent) >= REMEMBERED:
+                self.older, self.recent = self.recent, {}
+            self.recent[text] = ids
+
+
 class PairEncoder:
     """Token IDs under a byte-level vocabulary whose tokens never hold white space."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            config = json.load(file)
+        model = config["model"]
         self.suffix = model.get("end_of_word_suffix") or ""
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         # The same merges without the mark that ends a word, for fragments before the last.
         self.inner = BPE(vocab=model["vocab"], merges=merges)
         self.final = self.tokenizer.model
         added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.special = {content: self.packed([i]) for content, i in added.items()}
+        self.special = {content: array("I", [i]).tobytes() for content, i in added.items()}
         self.split_special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")").split
         self.joined = {token[i:i + 2] for token in map(self.letters, model["vocab"]) for i in range(len(token) - 1)}
-        self.words: dict[str, bytes] = {}
-        self.fragments: dict[tuple[str, bool], bytes] = {}
+        self.plain = self._plain_pieces(config)
+        self.words, self.fragments, self.endings = Memory(), Memory(), Memory()
 
     @staticmethod
-    def packed(ids: list[int]) -> bytes:
-        return np.array(ids, dtype="<u4").tobytes()
+    def _plain_pieces(config: dict):
+        """The pieces of a printable ASCII text, if the tokenizer finds them with one pattern after lower-casing."""
+        steps = [s["type"] for s in (config["normalizer"] or {}).get("normalizers", [])]
+        split = ((config["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
+        if steps == ["NFC", "Replace", "Lowercase"] and split.get("invert") and split.get("behavior") == "Removed":
+            return regex.compile(split["pattern"]["Regex"]).findall
+        return None
 
     def letters(self, token: str) -> str:
         """The bytes of a token, one letter each, without the mark that ends a word."""
@@ -54,46 +85,49 @@ class PairEncoder:
 
     def cut(self, piece: str) -> list[str]:
         """The fragments of a word between the pairs that occur in no token."""
-        at = [0, *(i for i in range(1, len(piece)) if piece[i - 1:i + 1] not in self.joined), len(piece)]
+        pairs = list(map(operator.add, piece, piece[1:]))
+        if self.joined.issuperset(pairs):
+            return [piece]
+        at = [0, *(i for i, pair in enumerate(pairs, 1) if pair not in self.joined), len(piece)]
         return [piece[a:b] for a, b in zip(at, at[1:])]
 
-    def fragment(self, letters: str, last: bool) -> bytes:
-        ids = self.fragments.get((letters, last))
-        if ids is None:
-            ids = self.packed([t.id for t in (self.final if last else self.inner).tokenize(letters)])
-            if len(letters) <= LONGEST_REMEMBERED:
-                if len(self.fragments) >= REMEMBERED:
-                    self.fragments.clear()
-                self.fragments[letters, last] = ids
-        return ids
+    def piece(self, letters: str) -> bytes:
+        """The IDs of a word that the tokenizer does not split, joined from its fragments."""
+        *inner, last = self.cut(letters)
+        out = []
+        for fragment, model, memory in [*[(f, self.inner, self.fragments) for f in inner], (last, self.final, self.endings)]:
+            ids = memory.get(fragment)
+            if ids is None:
+                ids = array("I", [t.id for t in model.tokenize(fragment)]).tobytes()
+                memory.put(fragment, ids)
+            out.append(ids)
+        return b"".join(out)
 
     def word(self, text: str) -> bytes:
         """The IDs of a text without spaces, or of any other text between two spaces."""
+        if self.plain and text.isascii() and text.isprintable() and "<" not in text:
+            return b"".join(map(self.piece, self.plain(text.lower())))
         out = []
         for i, part in enumerate(self.split_special(text) if self.special else [text]):
             if i % 2:
                 out.append(self.special[part])
             elif part:
                 small = self.tokenizer.normalizer.normalize_str(part)
-                for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(small):
-                    *inner, last = self.cut(piece)
-                    out += [self.fragment(f, False) for f in inner]
-                    out.append(self.fragment(last, True))
+                out += [self.piece(letters) for letters, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(small)]
         return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         """The text's IDs as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
-        found = list(map(self.words.get, words))
+        found = list(map(self.words.recent.get, words))
         if None in found:
             for i, ids in enumerate(found):
                 if ids is None:
-                    word = words[i]
-                    found[i] = ids = self.words.get(word) or self.word(word)
-                    if len(word) <= LONGEST_REMEMBERED:
-                        if len(self.words) >= REMEMBERED:
-                            self.words.clear()
-                        self.words[word] = ids
+                    ids = self.words.get(words[i])
+                    if ids is None:
+                        ids = self.word(words[i])
+                        self.words.put(words[i], ids)
+                    found[i] = ids
         return b"".join(found)
 
 

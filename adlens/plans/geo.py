@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.identity import user_key
 from adlens.operators import geo as G
+from adlens.operators import map_cells as M
 from adlens.operators.dictionaries import dictionary_changes, upsert_dictionary
 from adlens.plans.catalog import Catalog
 from adlens.session import checkpointed, output_dir
@@ -79,3 +80,14 @@ def area_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
     events = cat.events().select("provincename", "cityname", "lat", "longitude")
     return G.area_coverage(events, cat.areas(), ["provincename", "cityname"])
+
+
+def adaptive_map_cells(spark: SparkSession, data_dir: str, min_users: int = 20) -> DataFrame:
+    """Events and users per map cell, each as small as `min_users` users allow."""
+    return M.adaptive_cells(Catalog(spark, data_dir).events(), min_users)
+
+
+def nearest_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest known business area of every cell that has events and no area."""
+    cat = Catalog(spark, data_dir)
+    return M.nearest_areas(cat.events(), cat.areas())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
 from adlens.operators import reports as R
+from adlens.operators.attribution import attribute_clicks
 from adlens.operators.ranking import top_k
 from adlens.plans.catalog import Catalog
 
@@ -101,3 +102,8 @@ def province_city_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def advertiser_reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users saw each advertiser's ads once, twice and so on, and how many of them clicked."""
     return R.reach_and_frequency(Catalog(spark, data_dir).events())
+
+
+def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each click with the impression that led to it."""
+    return attribute_clicks(Catalog(spark, data_dir).events())
