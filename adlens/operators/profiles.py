@@ -75,6 +75,16 @@ def user_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame | None,
     return nest_profiles(profiles) if nested else profiles
 
 
+def without_keywords(profiles: DataFrame, log: DataFrame, words: DataFrame) -> DataFrame:
+    """`profiles` of the events of `log` without the keyword tags of `words` (column `word`).
+
+    There may be far more words than events carry, so they are first reduced to those that occur.
+    No user disappears, as every event has other tags too.
+    """
+    carried = explode_rows(log, T.keyword_candidates(), "word").distinct().join(words, "word", "left_semi")
+    return profiles.join(carried.select(F.concat(F.lit("K"), "word").alias("tag")), "tag", "left_anti").select(*profiles.columns)
+
+
 def nest_profiles(profiles: DataFrame, key: str = "user_key") -> DataFrame:
     """One row per user holding a tag-to-weight map, tags in sorted order."""
     entries = F.sort_array(F.collect_list(F.struct("tag", "weight")))

@@ -7,6 +7,7 @@ A data directory holds one Parquet table per input:
 * `app_dict_lines`: raw app dictionary text, (line_no, line);
 * `app_names`: the stored app dictionary, (appid, appname);
 * `stop_word_lines`: raw stop-word file, (line);
+* `stop_word_additions`: stop words reported since, growing with the log, (word);
 * `geo_replies`: stored reverse-geocoder replies, (lat, longitude, body);
 * `area_cells`: the stored business-area dictionary, (geohash, business);
 * `province_buckets`: fixed province-to-bucket table, (provincename, bucket).
@@ -46,6 +47,9 @@ class Catalog:
     def stop_words(self) -> DataFrame:
         return stop_word_set(self.table("stop_word_lines"))
 
+    def stop_word_additions(self) -> DataFrame:
+        return self.table("stop_word_additions")
+
     def areas(self) -> DataFrame:
         return self.table("area_cells")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adlens.functions import tags as T
 from adlens.operators import reports as R
 from adlens.operators.attribution import attribute_clicks
+from adlens.operators.bidding import win_probability
 from adlens.operators.ranking import top_k
 from adlens.plans.catalog import Catalog
 
@@ -107,3 +108,8 @@ def advertiser_reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click with the impression that led to it."""
     return attribute_clicks(Catalog(spark, data_dir).events())
+
+
+def win_probability_by_bid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a bid at each price is to win, per ad channel."""
+    return win_probability(Catalog(spark, data_dir).events())
