@@ -26,6 +26,7 @@ from tokenizers.models import BPE
 # Words and fragments remembered by a task, and the longest word worth remembering.
 REMEMBERED = 200_000
 LONGEST_REMEMBERED = 100
+ROWS_AT_ONCE = 500
 
 
 class Memory:
@@ -131,44 +132,64 @@ class PairEncoder:
         return b"".join(found)
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+class PairDecoder:
+    """The text of token IDs, as the tokenizer decodes them with its added tokens."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokens = None
+        if self.tokenizer.decoder is None:  # Then a text is its tokens with a space between each two.
+            size = self.tokenizer.get_vocab_size()
+            self.tokens = np.array([self.tokenizer.id_to_token(i) for i in range(size)], dtype=object)
+
+    def decode(self, ids: bytes) -> str:
+        numbers = np.frombuffer(ids, dtype="<u4")
+        if self.tokens is None:
+            return self.tokenizer.decode(numbers.tolist(), skip_special_tokens=False)
+        return " ".join(self.tokens[numbers].tolist())
+
+
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that a task holds few texts at a time."""
+    for batch in batches:
+        yield from (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE))
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", id_col: str = "doc_id",
+                 decoded: str | None = None) -> DataFrame:
     """(`id_col`, ids) of every row: the token IDs of its whole text, without added tokens.
 
     `ids` holds little-endian unsigned 32-bit numbers. A NULL or empty text has none;
     repeated rows and NULL IDs stay. Every executor reads the tokenizer from `tokenizer_path`.
+    A name in `decoded` adds a column with the text that the IDs decode to, found in the same pass.
     """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    encoded = rows.select("id", F.lit(b"").alias("ids"), F.lit("").alias("decoded"))
+    if decoded is None:
+        encoded = encoded.drop("decoded")
+    names = encoded.columns
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PairEncoder(tokenizer_path)
-        for batch in batches:
-            ids = pa.array([encoder.encode(text or "") for text in batch.column(1).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
+        decoder = PairDecoder(tokenizer_path) if decoded is not None else None
+        for part in small_parts(batches):
+            ids = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
+            columns = [part.column(0), pa.array(ids, pa.binary())]
+            if decoder:
+                columns.append(pa.array(map(decoder.decode, ids), pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = rows.select("id", F.lit(b"").alias("ids")).schema
-    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(encode, encoded.schema).withColumnsRenamed({"id": id_col, "decoded": decoded or "decoded"})
 
 
 def decode_texts(encoded: DataFrame, tokenizer_path: str, out: str = "decoded") -> DataFrame:
-    """`encoded` with the text `out` of each row's `ids`, added tokens included.
-
-    The text is what the tokenizer itself decodes: its tokens with a space between
-    each two. NULL or empty `ids` give an empty text.
-    """
+    """`encoded` with the text `out` of each row's `ids`; NULL or empty `ids` give an empty text."""
     at = encoded.columns.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        if tokenizer.decoder is not None:
-            def text(ids: np.ndarray) -> str:
-                return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        else:
-            tokens = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], dtype=object)
-
-            def text(ids: np.ndarray) -> str:
-                return " ".join(tokens[ids].tolist())
-        for batch in batches:
-            texts = [text(np.frombuffer(ids or b"", dtype="<u4")) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             names=[*batch.schema.names, out])
+        decoder = PairDecoder(tokenizer_path)
+        for part in small_parts(batches):
+            texts = pa.array([decoder.decode(ids or b"") for ids in part.column(at).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, out])
 
     return encoded.mapInArrow(decode, encoded.withColumn(out, F.lit("")).schema)

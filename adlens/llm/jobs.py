@@ -96,8 +96,8 @@ def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> Data
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has, with hashes of their IDs and of the text they decode to."""
-    encoded = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), tokenizer_path())
-    return byte_pairs.decode_texts(encoded, tokenizer_path()).select(
+    encoded = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), tokenizer_path(), decoded="decoded")
+    return encoded.select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -44,6 +44,7 @@ def test_tables_are_encoded_and_decoded(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, decoded string")
     got = decode_texts(encode_texts(docs, PATH), PATH)
     assert got.columns == ["doc_id", "ids", "decoded"]
+    assert sorted(map(repr, encode_texts(docs, PATH, decoded="decoded").collect())) == sorted(map(repr, got.collect()))
     expected = []
     for doc, text, *_ in rows:
         ids = plain.encode(text or "", add_special_tokens=False).ids
