@@ -22,13 +22,14 @@ from adlens.llm.common import stored
 from adlens.llm.url_filter import url_host
 
 # Scripts and styles run to the end of the page if they are not closed. The other elements without article text are
-# skipped only from an opening tag to its own closing tag, with one level of the same element inside.
+# skipped only from an opening tag to its own closing tag, with one level of the same element inside. A quote opens a
+# value only right after "="; anywhere else in a tag it is a character like any other.
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(script|style)\b[^>]*+>.*?(?:</\1\s*+>|\Z)
     |<(noscript|template|svg|iframe|textarea|title|select|button|object)\b(?![^>]*/>)[^>]*+>
         [^<]*+(?:(?:<(?!/?\2\b)|<\2\b[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*+>)[^<]*+)*+</\2\s*+>
-    |<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)
+    |<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)
     |</?[a-z][^>]*+(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -42,14 +43,16 @@ CLOSED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dd": ({"dd", "dt"}, {"dl"}),
              "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Never part of an article, by tag and by class, ID or role: a name counts if it consists of side words and,
-# beside them, words of layout, so "cookie-notice" and "site-footer" count, but not "related-work".
+# beside them, words of layout, joined or not, so "cookie-notice" and "commentlist" count, but not "related-work".
 SIDE_TAGS = {"nav", "menu", "footer", "aside", "form", "dialog"}
-SIDE_WORDS = set("""ad ads adsense advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent
+SIDE_WORDS = set("""ad ads adsbygoogle adsense advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation newsletter notice notices popup
-    promo promoted promotion related reply replies search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split())
-LAYOUT_WORDS = set("""area articles bar block bottom box button buttons column container content form global inner item items
-    left links list main page posts primary right secondary section site thread top wrap wrapper""".split())
+    promo promoted promotion related reply replies search share sharedaddy sharing sidebar signup social sponsor sponsored
+    subscribe toolbar""".split())
+LAYOUT_WORDS = set("""area bar block bottom box button buttons column container form global info inner item items jp law left
+    link links list primary right secondary site slot thread top unit widget wp wrap wrapper""".split())
+# Words of layout that also name the article's own parts: "post-comments" stands beside it, "post-header" holds its title.
+ARTICLE_WORDS = set("article articles content main page post posts section".split())
 HEADER_WORDS = {"header", "masthead", "topbar"}
 # An element takes over from its parent if it holds this share of the parent's text, and all of its prose.
 SHARE = 0.6
@@ -58,13 +61,20 @@ PROSE_TAGS = {"h1", "p", "blockquote", "pre"}
 PROSE_WORDS = 8
 
 
-def side_name(names: list[str], words: set[str]) -> str:
-    """The first of the names that consists of `words` and words of layout; empty if none does."""
-    for name in names:
-        parts = {w for w in re.split(r"[^a-z]+", name) if w}
-        if parts & words and parts <= words | LAYOUT_WORDS:
-            return name
-    return ""
+def name_patterns(side: set[str], layout: set[str]) -> tuple[re.Pattern, re.Pattern]:
+    """Patterns for names with a part made of `side` words and words of `layout`, and for those with any other part."""
+    beside, sides, both = ("|".join(sorted(words, reverse=True)) for words in (layout, side, side | layout))
+    whole = "(?<![a-z])(?:{})(?![a-z])"
+    return re.compile(whole.format(f"(?:{beside})*(?:{sides})(?:{both})*")), re.compile(f"(?<![a-z])(?!(?:{both})+(?![a-z]))[a-z]")
+
+
+SIDE_NAMES = name_patterns(SIDE_WORDS, LAYOUT_WORDS | ARTICLE_WORDS)
+HEADER_NAMES = name_patterns(HEADER_WORDS, LAYOUT_WORDS)
+
+
+def is_named(name: str, patterns: tuple[re.Pattern, re.Pattern]) -> bool:
+    some, other = patterns
+    return bool(some.search(name)) and not other.search(name)
 
 
 class Page:
@@ -126,7 +136,8 @@ class Page:
         names = [name for m in NAMED.finditer(attributes) if not (titled and m[1].lower() == "id")
                  for name in (m[2] or m[3] or m[4] or "").lower().split()] if attributes else []
         wrapper = tag in ("body", "article", "main")
-        self.mark.append("" if wrapper else side_name(names, SIDE_WORDS if inside else SIDE_WORDS | HEADER_WORDS))
+        marks = (name for name in names if is_named(name, SIDE_NAMES) or not inside and is_named(name, HEADER_NAMES))
+        self.mark.append("" if wrapper else next(marks, ""))
         self.parent.append(stack[-1])
         self.tag.append(tag)
         self.path.append(f"{self.path[stack[-1]]}/{step}")
@@ -158,11 +169,11 @@ class Page:
             self.prose[self.parent[i]] += self.prose[i]
 
     def _hide_marked(self) -> None:
-        """Make marked elements side elements, but for marks that would take most of the article.
+        """Make marked elements side elements, unless that leaves no article.
 
-        The article is sought in the article elements, else in main, else in
-        the whole page. While marks hide more than half of the text there,
-        the one that hides the most is taken for a part of the layout.
+        The article is sought in the article elements, else in main, else in the whole page. What is
+        left there must read like one: a sentence, or a title with a paragraph. Otherwise the mark that
+        hides the most text is taken for a part of the layout, and so on.
         """
         n = len(self.tag)
         if not any(self.mark):
@@ -171,19 +182,21 @@ class Page:
             within = [scope == "html"] * n
             for i in range(1, n):
                 within[i] = within[i] or self.tag[i] == scope or within[self.parent[i]]
-            texts = [(i, len(text)) for i, text in self.blocks if within[i] and not self.side[i]]
+            texts = [(i, text) for i, text in self.blocks if within[i] and not self.side[i]]
             if texts:
                 break
-        total, ignored = sum(size for _, size in texts), set()
+        ignored = set()
         while True:
             hidden_by = [""] * n
             for i in range(1, n):
                 hidden_by[i] = hidden_by[self.parent[i]] or ("" if self.mark[i] in ignored else self.mark[i])
             hidden: dict[str, int] = {}
-            for i, size in texts:
+            for i, text in texts:
                 if hidden_by[i]:
-                    hidden[hidden_by[i]] = hidden.get(hidden_by[i], 0) + size
-            if 2 * sum(hidden.values()) <= total:
+                    hidden[hidden_by[i]] = hidden.get(hidden_by[i], 0) + len(text)
+            left = [(self.tag[i], text) for i, text in texts if not hidden_by[i]]
+            if (not hidden or any(text.count(" ") >= PROSE_WORDS - 1 for _, text in left)
+                    or {"h1", "p"} <= {tag for tag, _ in left}):
                 break
             ignored.add(max(hidden, key=lambda name: (hidden[name], name)))
         self.side = [side or bool(name) for side, name in zip(self.side, hidden_by)]

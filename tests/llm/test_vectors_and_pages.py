@@ -128,6 +128,32 @@ def test_side_names_take_no_part_of_the_article():
     assert own_text(f"<main><div class=widget><p>{prose}</p></div></main>") == prose.strip()
 
 
+@pytest.mark.parametrize("name", ["comments", "commentlist", "post-comments", "ad-slot", "adsbygoogle", "cookie-law-info-bar", "sharedaddy",
+                                  "jp-relatedposts"])
+def test_comments_and_adverts_are_left_out_however_long(name):
+    side = f"<div class='{name}'><p>{'Words that are no part of the article at all. ' * 40}</p></div>"
+    for page in ("<article><h1>Title</h1><p>Short.</p></article>{}", "<article><h1>Title</h1><p>Short.</p>{}</article>",
+                 "<body><div class=post-header><h1>Title</h1></div><div><p>Short.</p></div>{}</body>"):
+        assert own_text(page.format(side)) == "Title\nShort."
+
+
+def test_apostrophes_in_tags_end_no_text():
+    assert own_text("<article><p>One <a title=it's href=x>two</a> three.</p><p>It's four.</p></article>") == "One two three.\nIt's four."
+    assert own_text("""<article><p data-a="x > y" data-b='"' don't>One</p><p title = 'a>b'>It's two.</p></article>""") == "One\nIt's two."
+
+
+def test_the_host_overrules_a_page(spark):
+    """The page would choose the element of its only paragraph; its host knows the one around it."""
+    prose = "A sentence of the article that goes on for a while. " * 3
+    usual = f"<body><div class=story><h1>Title</h1><div class=lead><p>{prose}</p></div></div></body>"
+    odd = f"<body><div class=story><div class=lead><p>{prose}</p></div><ul><li>Noon</ul></div></body>"
+    other = f"<body><div class=text><p>{prose}</p></div></body>"
+    assert own_text(odd) == prose.strip()
+    rows = [(i, "http://a.example.com/", page) for i, page in enumerate([usual] * 4 + [other] * 2 + [odd])]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**dict.fromkeys(range(4), f"Title\n{prose.strip()}"), 4: prose.strip(), 5: prose.strip(), 6: f"{prose.strip()}\nNoon"}
+
+
 def test_text_beside_the_largest_element_is_kept():
     prose = "A sentence of the article that goes on for a while. "
     lead, story = (prose * 3).strip(), (prose * 7).strip()
