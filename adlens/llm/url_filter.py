@@ -5,14 +5,17 @@ a bit, and a step over one URL character shifts the bits and keeps those
 whose rule character matches. The bits fill as many 64-bit words as the rules
 need, and a whole batch of URLs takes each step together.
 
-In a rule `*` stands for any run of characters but `/`, and `**` for any run
-at all. Rules see the canonical URL: a dot, the lower-case host, then the path.
+In a rule `*` stands for any run of characters but `/`, `**` for any run at all,
+and `^` for one character that is no part of a word. Rules see the URL as a dot,
+the lower-case host, then the path. Word rules see its canonical form, in which
+percent-encoded characters are decoded, letters are lower-case and a slash ends the path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ class UrlRule:
     verdict: str
     name: str | None = None
     rank: int = 0
+    canonical: bool = False
 
 
 def site_rule(place: str, verdict: str) -> UrlRule:
@@ -38,12 +42,30 @@ def site_rule(place: str, verdict: str) -> UrlRule:
     return UrlRule(f"*.{place}**", verdict, place, len(place))
 
 
-# Words that mark gambling, adult, pharmacy and download sites anywhere in the URL.
-BLOCKED_WORDS = ["casino", "free-bets", "sportsbet", "online-poker", "jackpot", "porn", "xxx-", "-xxx", "sex-cam", "escort-",
-                 "viagra", "cialis", "cheap-pills", "payday-loan", "warez", "keygen", "crack-download"]
-SPAM_RULES = [UrlRule(f"**{word}**", "block") for word in BLOCKED_WORDS]
+def word_rule(phrase: str, verdict: str = "block") -> UrlRule:
+    """A rule for URLs with these words, which stand by themselves: "cialis" is not found in "specialist"."""
+    return UrlRule(f"**^{phrase}^**", verdict, canonical=True)
+
+
+def rules_from(table: DataFrame) -> list[UrlRule]:
+    """The word rules of a table of (phrase, verdict), such as a maintained block list of some thousand rows."""
+    return [word_rule(r["phrase"].lower(), r["verdict"]) for r in table.orderBy("phrase", "verdict").collect()]
+
+
+# Words and phrases that mark gambling, adult, pharmacy and download sites anywhere in the URL.
+BLOCKED_WORDS = ["casino", "casinos", "sportsbook", "sportsbet", "online-poker", "online-betting", "slot-machines", "jackpots", "porn", "porno",
+                 "xxx", "sex-cams", "escort-service", "viagra", "cialis", "online-pharmacy", "payday-loan", "payday-loans", "warez",
+                 "crack-download", "keygen-download"]
+SPAM_RULES = [word_rule(word) for word in BLOCKED_WORDS]
 
 ADDED = ["host", "path", "rule", "verdict"]
+# ASCII characters but letters and digits.
+BETWEEN_WORDS = {c for c in range(128) if not chr(c).isalnum()}
+
+
+def canonical_place(place: bytes) -> bytes:
+    """A host and path with percent-encoded characters decoded, A-Z in lower case, and a slash at the end."""
+    return unquote_to_bytes(place).lower() + b"/"
 
 
 class RuleAutomaton:
@@ -55,7 +77,7 @@ class RuleAutomaton:
         for rule in self.rules:
             start = len(chars)
             # The bit before a rule's first character stands for "nothing read yet".
-            chars.append(None)
+            chars.append(set())
             loops.append("")
             for part in rule.pattern.replace("**", "\0").encode():
                 if part == 0:
@@ -63,13 +85,13 @@ class RuleAutomaton:
                 elif part == ord("*"):
                     loops[-1] = loops[-1] or "segment"
                 else:
-                    chars.append(part)
+                    chars.append(BETWEEN_WORDS if part == ord("^") else {part})
                     loops.append("")
             first.append(start)
             last.append(len(chars) - 1)
         self.words = max(1, -(-len(chars) // 64))
         self.first, self.last = self._mask(first), last
-        self.match = np.stack([self._mask([i for i, x in enumerate(chars) if x == c]) for c in range(256)])
+        self.match = np.stack([self._mask([i for i, x in enumerate(chars) if c in x]) for c in range(256)])
         segment = self._mask([i for i, x in enumerate(loops) if x])
         self.stay = np.tile(segment, (256, 1))
         self.stay[ord("/")] = self._mask([i for i, x in enumerate(loops) if x == "all"])
@@ -103,7 +125,9 @@ class RuleAutomaton:
     def decide(self, texts: Sequence[bytes]) -> np.ndarray:
         """Index of the deciding rule of each text, -1 where none matches."""
         order = sorted(range(len(self.rules)), key=lambda i: -self.rules[i].rank)
-        found = self.matches(texts)[:, order]
+        canonical = np.array([rule.canonical for rule in self.rules], dtype=bool)
+        both = self.matches([*texts, *map(canonical_place, texts)] if canonical.any() else texts)
+        found = np.where(canonical, both[-len(texts):], both[:len(texts)])[:, order]
         return np.where(found.any(axis=1), np.array(order)[found.argmax(axis=1)], -1)
 
 

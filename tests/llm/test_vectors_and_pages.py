@@ -54,7 +54,7 @@ def test_hash_plan_finds_pairs_at_the_threshold():
         assert meet.mean() > 0.98
 
 
-PATTERNS = ["*.org/**", "**casino**", "*.a.com/x*/y", "**", "*b*", "*.net/en/1**", "**.exe", "plain"]
+PATTERNS = ["*.org/**", "**casino**", "*.a.com/x*/y", "**", "*b*", "*.net/en/1**", "**.exe", "plain", "**^b^**"]
 
 
 def test_automaton_equals_regular_expressions():
@@ -64,10 +64,22 @@ def test_automaton_equals_regular_expressions():
     rules = [url_filter.UrlRule(p, "block") for p in PATTERNS] + [url_filter.UrlRule("z" * 100 + "*", "block")]
     found = url_filter.RuleAutomaton(rules).matches([u.encode() for u in urls])
     for column, rule in enumerate(rules):
-        pattern = re.escape(rule.pattern).replace(r"\*\*", "(?s:.*)").replace(r"\*", "[^/]*")
+        pattern = re.escape(rule.pattern).replace(r"\*\*", "(?s:.*)").replace(r"\*", "[^/]*").replace(r"\^", r"(?![A-Za-z0-9])[\x00-\x7f]")
         assert found[:, column].tolist() == [re.fullmatch(pattern, u) is not None for u in urls]
 
 
+def test_word_rules_see_whole_words_of_the_canonical_url(spark):
+    harmless = ["specialist.com/", "socialist.net/en", "docs.com/man/ssh-keygen", "cars.com/ford-escort", "www.pornic.fr/plages"]
+    blocked = ["a.com/CASINO/", "a.com/%63asino", "a.com/x?y=1", "casino.com", "a.com/buy-cialis", "best-online-poker.com/en"]
+    rows = [(place, f"http://{place}") for place in harmless + blocked]
+    listed = url_filter.rules_from(spark.createDataFrame([("X", "block"), ("ford", "allow")], "phrase string, verdict string"))
+    frame = spark.createDataFrame(rows, "place string, url string")
+    verdicts = {r["place"]: r["verdict"] for r in url_filter.filter_urls(frame, url_filter.SPAM_RULES).collect()}
+    assert verdicts == {**dict.fromkeys(harmless, "allow"), **dict.fromkeys(blocked, "block"), "a.com/x?y=1": "allow"}
+    verdicts = {r["place"]: r["verdict"] for r in url_filter.filter_urls(frame, listed, default="none").collect()}
+    assert {p: v for p, v in verdicts.items() if v != "none"} == {"a.com/x?y=1": "block", "cars.com/ford-escort": "allow"}
+
+
 @pytest.mark.parametrize("url,expected", [
     ("https://WWW.Example.ORG/es/5?x=1", ("www.example.org", "/es/5", "example.org/es/", "block")),
     ("http://example.org/en/17#top", ("example.org", "/en/17", "example.org/en/1", "allow")),
