@@ -31,13 +31,13 @@ WORDS_PER_MARK = 10
 MARKS = [
     (r"[#*$%&<>]{2,}", 5),  # punctuation: words drowned in symbols
     (r"!!+", 5),  # punctuation: shouting
-    (r"\s[|>»•](?=\s|$)", 4),  # navigation: a row of entries between bars or arrows
 ]
-# Boilerplate: phrases of site notices, not of prose, in lines shorter than NOTICE_CHARS.
+# Navigation: a row of entries between bars or arrows. Neighbouring lines with equally many are rows of a table.
+ENTRIES = (r"\s[|>»•](?=\s|$)", 4)
+# Boilerplate: phrases of site notices. A line fails when they make up half of it; prose may mention them.
 NOTICES = ["all rights reserved", "accept cookies", "accept all cookies", "uses cookies", "enable javascript", "terms of use",
            "terms of service", "privacy policy", "subscribe to our newsletter", "click here to", "skip to content",
            "skip to main content"]
-NOTICE_CHARS = 300
 
 
 def _has_any(text: Column, phrases: list[str]) -> Column:
@@ -49,12 +49,21 @@ def may_have_failing_lines(text: Column) -> Column:
     return text.rlike(r"!!|[#*$%&<>]{2}|\s[|>»•]") | _has_any(F.lower(text), NOTICES)
 
 
-def line_fails(line: Column) -> Column:
-    """True for a line that breaks a punctuation, navigation or boilerplate rule."""
-    fails = (F.length(line) < NOTICE_CHARS) & _has_any(F.lower(line), NOTICES)
-    for mark, most in MARKS:
-        found = F.size(F.split(line, mark)) - 1
-        fails = fails | (found >= most) & (WORDS_PER_MARK * found >= F.size(words(line)))
+def _count(line: Column, mark: str) -> Column:
+    return F.size(F.split(line, mark)) - 1
+
+
+def line_fails(line: Column, before: Column, after: Column) -> Column:
+    """True for a line that breaks a punctuation, navigation or boilerplate rule, given its neighbours (NULL: none)."""
+    notices = F.length(line) - F.length(F.regexp_replace(F.lower(line), "|".join(NOTICES), ""))
+    fails = _has_any(F.lower(line), NOTICES) & (2 * notices >= F.length(F.trim(line)))
+    for mark, most in [*MARKS, ENTRIES]:
+        found = _count(line, mark)
+        broken = (found >= most) & (WORDS_PER_MARK * found >= F.size(words(line)))
+        if (mark, most) == ENTRIES:
+            in_table = [F.coalesce(_count(other, mark) == found, F.lit(False)) for other in (before, after)]
+            broken = broken & ~in_table[0] & ~in_table[1]
+        fails = fails | broken
     return fails
 
 
@@ -103,7 +112,8 @@ def assess_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.when(F.size("w") >= WINDOW, F.transform(windows, lambda x: F.xxhash64(x))).alias("h"),
         F.when(F.size(F.array_distinct("lines")) < F.size("lines"),
                F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))).alias("full"),
-        F.when(may_have_failing_lines(F.col("text")), F.filter("lines", lambda x: ~line_fails(x))).alias("good"))
+        F.when(may_have_failing_lines(F.col("text")), F.filter("lines", lambda x, i: ~line_fails(
+            x, F.get("lines", i - 1), F.get("lines", i + 1)))).alias("good"))
     ordered = hashed.withColumn("windows", F.when(
         F.size(F.array_distinct("h")) < F.size("h"),
         F.sort_array(F.transform("h", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
