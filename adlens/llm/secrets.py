@@ -39,7 +39,9 @@ BASE_RULES = [
 ]
 # Keys that can be told by their form alone.
 MORE_RULES = [
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+", 0, 60),
+    # Up to the END line, with headers and with line breaks written as \n; without one, as far as the key's letters go.
+    SecretRule("private_key", r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----([^-]*+(?:-(?!----)[^-]*+){0,64}+"
+                              r"-----END [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----|[A-Za-z0-9+/=\s\\]+)", 1, 60),
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
     SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
