@@ -107,14 +107,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     are replaced. Reruns give the same mix.
     """
     kept = [c for c in docs.columns if c not in {"size", "source_size", "target", "taken"}]
-    cuts = source_cuts(docs, weights, share, max_epochs, text_col, seed).withColumnRenamed("source", "_source")
-    sized = docs.select(*kept, F.size(words(F.col(text_col))).cast("long").alias("size"),
-                        mix_key(docs, text_col, seed).alias("_key"))
-    joined = sized.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
-    size, cut = F.col("size"), F.col("cut_key")
-    last = (F.when(cut.isNull() | (_place(F.col("_key")) > _place(cut)), 0)
-            .when(F.col("_key") == cut, F.round(size * F.col("cut_share")).cast("long")).otherwise(size))
-    return joined.select(*kept, "size", "source_size", "target", (F.col("epochs") * size + last).cast("long").alias("taken"))
+    cuts = source_cuts(docs, weights, share, max_epochs, text_col, seed)
+    # Only "size" is added to the rows before the join, so no name of theirs meets another.
+    sized = docs.select(*kept, F.struct(F.size(words(F.col(text_col))).cast("long").alias("words"),
+                                        mix_key(docs, text_col, seed).alias("key")).alias("size")).alias("d")
+    joined = sized.join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")), "left")
+    size, key, cut = F.col("d.size.words"), F.col("d.size.key"), F.col("c.cut_key")
+    last = (F.when(cut.isNull() | (_place(key) > _place(cut)), 0)
+            .when(key == cut, F.round(size * F.col("c.cut_share")).cast("long")).otherwise(size))
+    return joined.select(*[F.col(f"d.`{c}`") for c in kept], size.alias("size"), "c.source_size", "c.target",
+                         (F.col("c.epochs") * size + last).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, text_col: str = "text", **settings) -> DataFrame:
@@ -122,12 +124,16 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", **settings) -> Data
 
     A document that is taken in part gives its first words, joined by one space.
     """
-    mixed = mix_sources(docs, text_col=text_col, **settings)
+    read = [c for c in ("doc_id", "source", text_col) if c in docs.columns]
+    others = [c for c in docs.columns if c not in read] or [F.lit(0)]
+    mixed = mix_sources(docs.select(*read, F.struct(*others).alias("row")), text_col=text_col, **settings)
     whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     part = F.when(F.col("size") > 0, F.pmod(F.col("taken"), F.col("size"))).otherwise(0).cast("int")
     copies = F.concat(F.array_repeat(F.lit(0), whole), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
-    taken = mixed.withColumn("_part", F.explode(copies))
-    text = F.when(F.col("_part") == 0, F.col(text_col)).otherwise(
-        F.array_join(F.slice(words(F.col(text_col)), F.lit(1), F.col("_part")), " "))
-    out = {text_col: text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return taken.select(*[out[c].alias(c) if c in out else F.col(c) for c in docs.columns])
+    taken = mixed.select(*read, "row", F.explode(copies).alias("part"))
+    text = F.when(F.col("part") == 0, F.col(text_col)).otherwise(
+        F.array_join(F.slice(words(F.col(text_col)), F.lit(1), F.col("part")), " "))
+    new = {c: F.col(c) for c in read} | {text_col: text}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return taken.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])

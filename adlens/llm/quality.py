@@ -137,6 +137,9 @@ def accepted_documents(docs: DataFrame) -> DataFrame:
     new = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
-    row = F.struct(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+    # Other columns are carried together, so that none is replaced by a measure.
+    others = [c for c in docs.columns if c not in new] or [F.lit(0)]
+    assessed = assess_quality(docs.select("text", F.struct(*others).alias("others")))
+    row = F.struct(*[(new[c] if c in new else F.col("others")[c]).alias(c) for c in docs.columns])
     # A generator, because a filter would be moved below the measures and compute them twice.
-    return explode_rows(assess_quality(docs), F.when(F.col("kept"), F.array(row)), "kept_row").select("kept_row.*")
+    return explode_rows(assessed, F.when(F.col("kept"), F.array(row)), "kept_row").select("kept_row.*")

@@ -132,7 +132,10 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", ledger: str | None =
     text = F.coalesce(F.col("text"), F.lit(""))
     found = (scan_secrets(docs, ledger).where(F.size("spans") > 0)
              .select(F.col("content").alias("_content"), F.col("spans").alias("_spans")).distinct())
-    marked = docs.withColumn("_key", F.sha2(text.cast("binary"), 256)).join(found, F.col("_key") == F.col("_content"), "left")
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    # Other columns are carried together, so that no name of theirs meets another.
+    marked = (docs.select(F.struct(*(others or [F.lit(0)])).alias("row"), "text", F.sha2(text.cast("binary"), 256).alias("_key"))
+              .join(found, F.col("_key") == F.col("_content"), "left"))
 
     def add(acc: Column, s: Column) -> Column:
         piece = F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"])
@@ -144,7 +147,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", ledger: str | None =
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     redacted = F.when(F.col("_spans").isNotNull(), F.aggregate("_spans", start, add, rest)).otherwise(F.col("text"))
-    out = marked.withColumn("text", redacted)
+    out = marked.select("row", redacted.alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return out.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])

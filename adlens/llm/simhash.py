@@ -136,6 +136,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "content")
     first = (_grouped(docs, shingle, distance, "text", "doc_id").groupBy("component").agg(F.min(place).alias("first"))
              .select(F.col("first.doc_id").alias("first_id"), F.col("first.content").alias("first_content")))
-    texts = docs.withColumn("_content", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("_content") == F.col("first_content"))
-    return texts.join(first, same, "left_semi").dropDuplicates(["doc_id", "_content"]).drop("_content")
+    # Rows are carried whole, so that no name of theirs meets another.
+    texts = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("content"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("content") == F.col("first_content"))
+    return texts.join(first, same, "left_semi").dropDuplicates(["doc_id", "content"]).select("row.*")
