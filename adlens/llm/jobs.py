@@ -16,7 +16,7 @@ from adlens.llm.common import stored
 from adlens.sources.tables import read_table
 
 SITE_RULES = [url_filter.site_rule("org/", "allow"), url_filter.site_rule("example.org/es/", "block"),
-              url_filter.site_rule("example.org/en/1", "allow"), url_filter.site_rule("com/fr/", "allow"),
+              url_filter.site_rule("example.org/en/1", "block"), url_filter.site_rule("com/fr/", "allow"),
               url_filter.site_rule("com/de/", "block")]
 
 

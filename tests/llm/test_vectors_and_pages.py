@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from adlens.llm import html_text, url_filter, vectors
+from adlens.llm import html_text, jobs, url_filter, vectors
 
 
 def test_vector_links_equal_all_pairs(spark):
@@ -82,7 +82,7 @@ def test_word_rules_see_whole_words_of_the_canonical_url(spark):
 
 @pytest.mark.parametrize("url,expected", [
     ("https://WWW.Example.ORG/es/5?x=1", ("www.example.org", "/es/5", "example.org/es/", "block")),
-    ("http://example.org/en/17#top", ("example.org", "/en/17", "example.org/en/1", "allow")),
+    ("http://example.org/en/17#top", ("example.org", "/en/17", "example.org/en/1", "block")),
     ("http://notexample.org/es/", ("notexample.org", "/es/", "org/", "allow")),
     ("http://a.net/x.com/de/1", ("a.net", "/x.com/de/1", None, "allow")),
     ("http://casino-win.net/en", ("casino-win.net", "/en", None, "block")),
@@ -91,12 +91,22 @@ def test_word_rules_see_whole_words_of_the_canonical_url(spark):
 ])
 def test_site_rules(spark, url, expected):
     rules = [url_filter.site_rule("org/", "allow"), url_filter.site_rule("example.org/es/", "block"),
-             url_filter.site_rule("example.org/en/1", "allow"), url_filter.site_rule("com/de/", "block"), *url_filter.SPAM_RULES]
+             url_filter.site_rule("example.org/en/1", "block"), url_filter.site_rule("com/de/", "block"), *url_filter.SPAM_RULES]
     frame = spark.createDataFrame([(1, url, "old")], "page_id long, url string, verdict string")
     row = url_filter.filter_urls(frame, rules).collect()[0]
     assert (row["host"], row["path"], row["rule"], row["verdict"]) == expected
 
 
+def test_verdicts_of_the_site_rules_on_stored_pages(spark, tmp_path):
+    expected = {"http://a.org/en/1": ("org/", "allow"), "http://example.org/es/1": ("example.org/es/", "block"),
+                "http://example.org/en/1": ("example.org/en/1", "block"), "http://www.example.org/en/12?x": ("example.org/en/1", "block"),
+                "http://example.org/en/2": ("org/", "allow"), "http://a.com/fr/casino": ("com/fr/", "allow"),
+                "http://a.com/de/": ("com/de/", "block"), "http://a.com/en/": (None, "allow")}
+    spark.createDataFrame(list(enumerate(expected)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in jobs.page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == dict(enumerate(expected.values()))
+
+
 ARTICLE = "<h1>Title &amp; more</h1><p>First   block<br>of <b>text</b>.<p>Second\n block, long enough to matter in the vote.</p>"
 SIDE = """<form><input><p>Search here</p></form><div class="cookie-notice">We use cookies</div><aside>Aside</aside>"""
 PAGES = [
