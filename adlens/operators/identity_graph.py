@@ -21,15 +21,10 @@ from adlens.functions.identity import device_ids, has_device_id
 from adlens.session import checkpointed
 
 
-def event_id_sets(log: DataFrame) -> DataFrame:
-    """Distinct identifier sets of identified events, as `ids` arrays."""
-    return log.where(has_device_id()).select(F.sort_array(F.array_distinct(device_ids())).alias("ids")).distinct()
-
-
-def star_edges(id_sets: DataFrame) -> DataFrame:
-    """Each event's identifiers linked to its smallest one: (src, dst), src > dst."""
-    linked = id_sets.where(F.size("ids") >= 2).withColumn("dst", F.col("ids")[0])
-    return explode_rows(linked, F.slice("ids", F.lit(2), F.size("ids")), "src", "dst").select("src", "dst").distinct()
+def event_links(log: DataFrame) -> DataFrame:
+    """Each identifier of an event with the event's smallest one, itself included: distinct (identifier, low)."""
+    events = log.where(has_device_id()).select(device_ids().alias("ids"))
+    return explode_rows(events.withColumn("low", F.array_min("ids")), F.col("ids"), "identifier", "low").distinct()
 
 
 # Pieces that the neighbours of every node are dealt into before they meet the
@@ -95,11 +90,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 def identity_components(log: DataFrame) -> DataFrame:
     """(identifier, component) for every prefixed identifier in the log.
 
-    The distinct identifier sets are checkpointed once: both the node list
-    and the edges are derived from them without rescanning the log.
+    Identifiers are numbered in their own order, so that the rounds move
+    short numbers instead of texts and a group's smallest number stands for
+    its smallest identifier.
     """
-    id_sets = checkpointed(event_id_sets(log))
-    nodes = explode_rows(id_sets, F.col("ids"), "identifier").distinct()
-    comps = connected_components(star_edges(id_sets)).withColumnRenamed("node", "identifier")
-    linked = nodes.join(comps, "identifier", "left")
-    return linked.withColumn("component", F.coalesce("component", "identifier"))
+    links = checkpointed(event_links(log))
+    numbers = checkpointed(links.select("identifier").distinct().orderBy("identifier")
+                           .withColumn("number", F.monotonically_increasing_id()))
+    lows = numbers.select(F.col("identifier").alias("low"), F.col("number").alias("dst"))
+    edges = (links.where(F.col("identifier") != F.col("low")).join(numbers, "identifier")
+             .select(F.col("number").alias("src"), "low").join(lows, "low").select("src", "dst"))
+    groups = connected_components(edges).withColumnRenamed("node", "number")
+    names = numbers.select(F.col("number").alias("component"), F.col("identifier").alias("_name"))
+    named = groups.where(F.col("number") != F.col("component")).join(names, "component").select("number", "_name")
+    return numbers.join(named, "number", "left").select(
+        "identifier", F.coalesce("_name", "identifier").alias("component"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.identity import user_key
 from adlens.operators.geo import geocoder_reply_areas
+from adlens.operators import identity_graph
 from adlens.operators.identity_graph import connected_components
 from adlens.operators.ranking import with_row_number
 from adlens.plans import dictionaries, reports
@@ -97,6 +98,18 @@ def test_a_hot_node_joins_its_neighbours(spark):
     assert sorted(map(tuple, groups)) == [(0, 5000), (10_000, 51)]
 
 
+def test_identifiers_are_linked_by_short_numbers(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(identity_graph, "connected_components", lambda edges: seen.append(edges.dtypes) or connected_components(edges))
+    columns = identity_graph.device_ids.__defaults__[0]
+    # Identifiers made up for this test.
+    rows = [{"imei": "b", "mac": "m"}, {"mac": "M", "idfa": "x"}, {"imei": "c"}, {"imei": "", "mac": None}]
+    log = spark.createDataFrame([tuple(r.get(c) for c, _ in columns) for r in rows], ", ".join(f"{c} string" for c, _ in columns))
+    got = dict(map(tuple, identity_graph.identity_components(log).collect()))
+    assert got == {"IM:B": "ID:X", "MAC:M": "ID:X", "ID:X": "ID:X", "IM:C": "IM:C"}
+    assert seen == [[("src", "bigint"), ("dst", "bigint")]]
+
+
 def test_delivery_lateness(spark):
     def line(when: str) -> str:
         return ",".join(["x"] * 11 + [when] + ["x"] * 73)
