@@ -32,15 +32,17 @@ def event_links(log: DataFrame) -> DataFrame:
 SALTS = 16
 
 
-def _with_lowest(pairs: DataFrame, node: str, neighbour: str) -> DataFrame:
-    """`pairs` with the smallest neighbour of each row's node as `low`.
+def _lowest_by_salt(salted: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """Each node's smallest neighbour as `low`, once for every salt that the node's rows have."""
+    low = salted.groupBy(node).agg(F.min(neighbour).alias("low"), F.bit_or(F.expr("shiftleft(1, salt)")).alias("_salts"))
+    used = F.filter(F.array(*[F.lit(i) for i in range(SALTS)]), lambda i: F.getbit("_salts", i) == 1)
+    return explode_rows(low, used, "salt", node, "low")
 
-    The minima are few (one per node, combined map-side) and are repeated
-    once per salt; the pairs are dealt by node and salt.
-    """
-    low = (pairs.groupBy(node).agg(F.min(neighbour).alias("low"))
-           .withColumn("salt", F.explode(F.array(*[F.lit(i) for i in range(SALTS)]))))
-    return pairs.withColumn("salt", F.pmod(F.xxhash64(neighbour), F.lit(SALTS)).cast("int")).join(low, [node, "salt"])
+
+def _with_lowest(pairs: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """`pairs` with the smallest neighbour of each row's node as `low`, joined by node and salt."""
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64(neighbour), F.lit(SALTS)).cast("int"))
+    return salted.join(_lowest_by_salt(salted, node, neighbour), [node, "salt"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -67,7 +69,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     endless loop: the algorithm needs far fewer rounds, and reaching the
     limit raises an error rather than returning unfinished groups.
     """
-    node_type = edges.schema["src"].dataType
     oriented = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
     current = checkpointed(oriented.where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
@@ -75,10 +76,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         # Converged when the edges form stars: every node has at most one
         # outgoing edge, and no node has both outgoing and incoming edges.
         # One aggregation by node checks both.
-        ends = current.select(F.col("src").alias("node"), F.col("dst").alias("out"), F.lit(False).alias("inc")).unionByName(
-            current.select(F.col("dst").alias("node"), F.lit(None).cast(node_type).alias("out"), F.lit(True).alias("inc")))
-        per_node = ends.groupBy("node").agg(F.count_distinct("out").alias("outs"), F.max("inc").alias("inc"))
-        if per_node.where((F.col("outs") > 1) | ((F.col("outs") >= 1) & F.col("inc"))).isEmpty():
+        ends = current.select(F.col("src").alias("node"), F.col("dst").alias("out")).unionByName(
+            current.select(F.col("dst").alias("node"), F.lit(None).alias("out")))
+        per_node = ends.groupBy("node").agg(F.min("out").alias("first"), F.max("out").alias("last"),
+                                            F.bool_or(F.col("out").isNull()).alias("inc"))
+        if per_node.where((F.col("first") != F.col("last")) | (F.col("first").isNotNull() & F.col("inc"))).isEmpty():
             break
     else:
         raise RuntimeError(f"identity graph did not converge in {max_rounds} rounds")

@@ -98,6 +98,12 @@ def test_a_hot_node_joins_its_neighbours(spark):
     assert sorted(map(tuple, groups)) == [(0, 5000), (10_000, 51)]
 
 
+def test_lowest_neighbours_are_repeated_only_where_needed(spark):
+    pairs = spark.createDataFrame([(1, 7, 3), (1, 5, 3), (1, 6, 15), (2, 9, 0)], "node long, other long, salt int")
+    lowest = identity_graph._lowest_by_salt(pairs, "node", "other").select("node", "low", "salt")
+    assert sorted(map(tuple, lowest.collect())) == [(1, 5, 3), (1, 5, 15), (2, 9, 0)]
+
+
 def test_identifiers_are_linked_by_short_numbers(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(identity_graph, "connected_components", lambda edges: seen.append(edges.dtypes) or connected_components(edges))
