@@ -1,10 +1,13 @@
 """Reports derived from tags, cells and users, checked against plain pandas/Python."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
+from adlens.operators.segments import profile_vectors
 from adlens.plans import geo, reports, tags, users
 from conftest import data_folder
 
@@ -111,3 +114,20 @@ def test_audience_segments_cover_every_user(spark):
     assert {r["user_key"] for r in rows} == profile_users
     assert len(rows) == len(profile_users)
     assert all(0 <= r["segment"] < 8 and r["top_tag"] for r in rows)
+
+
+def test_profile_vectors_take_one_shuffle(spark, capsys):
+    rows = [("a", "D00010001", 2), ("a", "D00010002", 1), ("a", "Kx", 3), ("b", "D00010001", 1), ("c", "Kx", 1)]
+    vectors = profile_vectors(spark.createDataFrame(rows, "user_key string, tag string, weight long"), 8)
+    vectors.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+    bucket = {r["tag"]: r["b"] for r in spark.createDataFrame(rows, "u string, tag string, w long").select(
+        "tag", F.pmod(F.xxhash64("tag"), F.lit(8)).alias("b")).collect()}
+    want = {}
+    for user in "ab":
+        v = [0.0] * 8
+        for u, tag, weight in rows:
+            v[bucket[tag]] += weight if u == user else 0
+        want[user] = pytest.approx([x / math.hypot(*v) for x in v])
+    assert {r["user_key"]: list(r["features"]) for r in vectors.collect()} == want
