@@ -42,6 +42,12 @@ def test_refused_lines_name_the_first_bad_field(spark, data_dir, tmp_path):
     assert not os.path.exists(f"{out}/events")
 
 
+def test_lines_are_split_once_to_check_all_their_fields(spark, data_dir, capsys):
+    refused = L.refused_log_lines(spark.read.parquet(data_dir([_line()]) + "/log_lines.parquet"))
+    refused.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_short_lines_do_not_stop_the_load(spark, data_dir, tmp_path):
     out = f"{tmp_path}/out"
     refused = ingest.strict_ingest_log_lines(spark, data_dir([_line(requestmode="１２"), "a,b"]), out)
